@@ -6,8 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.operators.encode import fit_flag_codes
+from riskfold.operators.encode import fit_flag_codes, fit_vocabulary, vocabulary_levels
 from riskfold.plans import features as fx
+from riskfold.session import new_run_dir
+from riskfold.sources.delimited import read_delimited, write_delimited
+from riskfold.sources.tables import load_raw_tables as _load_raw
 from riskfold.sources.tables import read_table
 
 
@@ -87,3 +90,126 @@ def history_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
         "card_rows": _t(spark, base_dir, "credit_card_balance"),
     }
     return fx.history_coverage(apps, histories)
+
+
+# ------------------------------------------------------ fitted encodings
+
+VOCABULARY_TABLES = ["application_train", "bureau", "bureau_balance", "previous_application",
+                     "pos_cash_balance", "credit_card_balance"]
+
+# String columns that are not one-hot encoded: gender is dropped, flags are coded.
+NOT_ONE_HOT = ["CODE_GENDER", "FLAG_OWN_CAR", "FLAG_OWN_REALTY"]
+
+
+def factorize_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the flag code mapping and save it as a table."""
+    out = new_run_dir(spark, "factorize_flags") + "/flag_codes"
+    flag_codes(spark, base_dir).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def fit_one_hot_vocabulary(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    return fit_vocabulary(spark, tables, exclude=NOT_ONE_HOT)
+
+
+def one_hot_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the one-hot vocabulary of every string column and save it as a table."""
+    vocab = fit_one_hot_vocabulary(spark, {n: _t(spark, base_dir, n) for n in VOCABULARY_TABLES})
+    out = new_run_dir(spark, "one_hot_vocabulary") + "/vocabulary"
+    vocab.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+# ------------------------------------------------------- the feature table
+
+def assemble_feature_table(spark: SparkSession, apps: DataFrame, tables: dict[str, DataFrame],
+                           vocab: DataFrame, codes: DataFrame) -> DataFrame:
+    """One wide row per applicant: encoded application columns left-joined
+    to the bureau, previous, POS, instalment and card summaries."""
+    lv = {n: vocabulary_levels(vocab, n) for n in VOCABULARY_TABLES}
+    app = fx.application_encoded(apps, codes, lv["application_train"])
+    parts = [
+        fx.bureau_features_wide(tables["bureau"], tables["bureau_balance"], lv["bureau"], lv["bureau_balance"]),
+        fx.previous_features_wide(tables["previous_application"], lv["previous_application"]),
+        fx.pos_features(tables["pos_cash_balance"], lv["pos_cash_balance"]),
+        fx.installment_features(tables["installments_payments"]),
+        fx.card_features_wide(tables["credit_card_balance"], lv["credit_card_balance"]),
+    ]
+    out = app
+    for p in parts:
+        out = out.join(p, fx.KEY, "left")
+    return out
+
+
+def write_feature_table(spark: SparkSession, apps: DataFrame, tables: dict[str, DataFrame],
+                        job: str) -> DataFrame:
+    """Fit encodings, build the feature table and store it with its encodings."""
+    run = new_run_dir(spark, job)
+    vocab_src = {"application_train": apps.where(F.col("TARGET").isNotNull()) if "TARGET" in apps.columns else apps}
+    vocab_src.update({n: tables[n] for n in VOCABULARY_TABLES if n != "application_train"})
+    fit_one_hot_vocabulary(spark, vocab_src).write.parquet(run + "/vocabulary")
+    fit_flag_codes(apps, fx.FLAG_COLUMNS, fx.KEY).write.parquet(run + "/flag_codes")
+    vocab = spark.read.parquet(run + "/vocabulary")
+    codes = spark.read.parquet(run + "/flag_codes")
+    assemble_feature_table(spark, apps, tables, vocab, codes).write.parquet(run + "/features")
+    return spark.read.parquet(run + "/features")
+
+
+HISTORY_TABLES = ["bureau", "bureau_balance", "previous_application", "pos_cash_balance",
+                  "installments_payments", "credit_card_balance"]
+
+
+def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fold applicants and their five credit histories into one stored wide table."""
+    apps = fx.applicants(_t(spark, base_dir, "application_train"), _t(spark, base_dir, "application_test"))
+    tables = {n: _t(spark, base_dir, n) for n in HISTORY_TABLES}
+    return write_feature_table(spark, apps, tables, "build_feature_table")
+
+
+# Order that defines the "first" rows of each extract for a capped debug run.
+CAP_ORDER = {
+    "application_train": ["SK_ID_CURR"],
+    "bureau": ["SK_ID_BUREAU", "SK_ID_CURR"],
+    "bureau_balance": ["SK_ID_BUREAU", "MONTHS_BALANCE"],
+    "previous_application": ["SK_ID_PREV", "SK_ID_CURR"],
+    "pos_cash_balance": ["SK_ID_CURR", "SK_ID_PREV", "MONTHS_BALANCE"],
+    "installments_payments": ["SK_ID_CURR", "SK_ID_PREV", "NUM_INSTALMENT_NUMBER"],
+    "credit_card_balance": ["SK_ID_CURR", "SK_ID_PREV", "MONTHS_BALANCE"],
+}
+
+
+def first_rows(df: DataFrame, order: list[str], n: int) -> DataFrame:
+    """The first ``n`` rows in a stated, total order (keys, then every column).
+
+    Planned as a top-k: each task keeps its own first ``n`` before one merge.
+    """
+    rest = [c for c in df.columns if c not in order]
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in order + rest]).limit(n)
+
+
+def row_cap(spark: SparkSession, base_dir: str, n: int = 10_000) -> DataFrame:
+    """Debug run: build the feature table from the first ``n`` rows of each input."""
+    capped = {name: first_rows(_t(spark, base_dir, name), order, n) for name, order in CAP_ORDER.items()}
+    apps = capped.pop("application_train")
+    return write_feature_table(spark, apps, capped, "row_cap")
+
+
+def load_raw_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store each raw extract as a typed table and count rows in and out."""
+    return _load_raw(spark, base_dir, new_run_dir(spark, "load_raw_tables"))
+
+
+# ------------------------------------------------------------- text export
+
+APPLICATION_FEATURES_SCHEMA = (
+    "SK_ID_CURR bigint, TARGET bigint, FLAG_OWN_CAR int, FLAG_OWN_REALTY int, DAYS_EMPLOYED bigint, "
+    "DAYS_EMPLOYED_PERC double, INCOME_CREDIT_PERC double, INCOME_PER_PERSON double, "
+    "ANNUITY_INCOME_PERC double, PAYMENT_RATE double"
+)
+
+
+def export_features_csv(spark: SparkSession, base_dir: str, sep: str = ";") -> DataFrame:
+    """Write the applicant features as delimited text (header, id first) and read them back."""
+    out = new_run_dir(spark, "export_features_csv") + "/application_features"
+    write_delimited(application_features(spark, base_dir), out, sep)
+    return read_delimited(spark, out, APPLICATION_FEATURES_SCHEMA, sep)
