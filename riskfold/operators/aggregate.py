@@ -108,3 +108,18 @@ def indicator_stats(k: Column, n: Column) -> dict[str, Column]:
         "SUM": k.cast("bigint"),
         "VAR": F.when(n > 1, (k * (n - k)).cast("double") / (n * (n - 1))),
     }
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key value, for tables where rows sharing a key are copies.
+
+    Written as a grouped ``first`` of the other columns packed in a struct;
+    unlike ``dropDuplicates(subset)`` this also composes with ``exceptAll``
+    on Spark 4.1.
+    """
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys]
+    if not rest:
+        return df.select(*keys).distinct()
+    packed = df.groupBy(*keys).agg(F.first(F.struct(*[F.col(f"`{c}`") for c in rest])).alias("__row"))
+    return packed.select(*keys, "__row.*").select(*[F.col(f"`{c}`") for c in df.columns])

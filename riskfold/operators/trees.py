@@ -30,6 +30,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskfold.operators.aggregate import first_per_key
+
 MAX_NODES = 500_000
 
 
@@ -58,7 +60,7 @@ class Ensemble:
 
 def model_nodes(nodes: DataFrame, model_name: str) -> DataFrame:
     """One model's nodes, copies of a node removed."""
-    return nodes.where(F.col("model_name") == model_name).dropDuplicates(["model_name", "tree_id", "node_id"])
+    return first_per_key(nodes.where(F.col("model_name") == model_name), ["model_name", "tree_id", "node_id"])
 
 
 def load_ensemble(nodes: DataFrame, model_name: str) -> Ensemble:
@@ -120,7 +122,7 @@ def zero_filled_value(name: str) -> Column:
 
 def split_importance(nodes: DataFrame) -> DataFrame:
     """Inner nodes per (model, feature); a feature split twice on a path counts twice."""
-    inner = nodes.dropDuplicates(["model_name", "tree_id", "node_id"]).where(
+    inner = first_per_key(nodes, ["model_name", "tree_id", "node_id"]).where(
         F.col("feature").isNotNull() & F.col("left_child").isNotNull())
     return inner.groupBy("model_name", "feature").agg(F.count(F.lit(1)).alias("splits"))
 
