@@ -266,22 +266,26 @@ def waterfall(expl: DataFrame, key: str, shown: int = 10) -> DataFrame:
     """Steps from the base value to the score.  With more than ``shown``
     features, the ``shown - 1`` largest are kept and the rest merged into
     one ``'<k> other features'`` step, which comes first; shown features
-    follow from the smallest |phi| to the largest."""
+    follow from the smallest |phi| to the largest.
+
+    Every window and the merge group by ``key`` (a subset of the merge's
+    keys), so the whole job needs one shuffle.
+    """
     w = Window.partitionBy(key).orderBy(F.desc(F.abs("phi")), F.col("feature"))
     ranked = expl.select(key, "feature", "value", "phi", "base",
-                         F.row_number().over(w).alias("r"),
-                         F.count(F.lit(1)).over(Window.partitionBy(key)).alias("total"))
-    merged = F.col("total") > shown
-    bucket = F.when(merged & (F.col("r") >= shown), F.lit(shown)).otherwise(F.col("r"))
-    g = ranked.groupBy(key, bucket.alias("b")).agg(
-        F.first("total").alias("total"), F.count(F.lit(1)).alias("k"), F.sum("phi").alias("phi"),
+                         F.row_number().over(w).alias("__r"),
+                         F.count(F.lit(1)).over(Window.partitionBy(key)).alias("__total"))
+    merged = F.col("__total") > shown
+    bucket = F.when(merged & (F.col("__r") >= shown), F.lit(shown)).otherwise(F.col("__r"))
+    g = ranked.groupBy(key, bucket.alias("__b")).agg(
+        F.first("__total").alias("__total"), F.count(F.lit(1)).alias("__n"), F.sum("phi").alias("phi"),
         F.first("feature").alias("feature"), F.first("value").alias("value"), F.first("base").alias("base"))
-    is_rest = (F.col("total") > shown) & (F.col("b") == shown)
-    step = F.when(F.col("total") > shown, F.lit(shown) - F.col("b") + 1).otherwise(
-        F.col("total") - F.col("b") + 1).cast("int")
+    is_rest = (F.col("__total") > shown) & (F.col("__b") == shown)
+    step = F.when(F.col("__total") > shown, F.lit(shown) - F.col("__b") + 1).otherwise(
+        F.col("__total") - F.col("__b") + 1).cast("int")
     steps = g.select(
         key, step.alias("step"),
-        F.when(is_rest, F.concat(F.col("k").cast("string"), F.lit(" other features"))).otherwise(F.col("feature")).alias("feature"),
+        F.when(is_rest, F.concat(F.col("__n").cast("string"), F.lit(" other features"))).otherwise(F.col("feature")).alias("feature"),
         F.when(is_rest, F.lit(None).cast("double")).otherwise(F.col("value")).alias("value"),
         "phi", "base")
     before = Window.partitionBy(key).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)

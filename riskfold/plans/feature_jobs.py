@@ -213,3 +213,136 @@ def export_features_csv(spark: SparkSession, base_dir: str, sep: str = ";") -> D
     out = new_run_dir(spark, "export_features_csv") + "/application_features"
     write_delimited(application_features(spark, base_dir), out, sep)
     return read_delimited(spark, out, APPLICATION_FEATURES_SCHEMA, sep)
+
+
+# ------------------------------------------------------- reference SQL
+# The same results stated in plain SQL (DuckDB dialect, tables as views
+# under their own names), used to test the jobs above.
+
+INSTALLMENT_PAYMENT_DELTAS_SQL = """
+SELECT SK_ID_CURR, SK_ID_PREV, NUM_INSTALMENT_NUMBER,
+       CASE WHEN AMT_INSTALMENT = 0 THEN
+            CASE WHEN AMT_PAYMENT > 0 THEN 'inf'::DOUBLE WHEN AMT_PAYMENT < 0 THEN '-inf'::DOUBLE END
+            ELSE AMT_PAYMENT / AMT_INSTALMENT END AS PAYMENT_PERC,
+       AMT_INSTALMENT - AMT_PAYMENT AS PAYMENT_DIFF,
+       CASE WHEN DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT > 0 THEN DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT ELSE 0 END::DOUBLE AS DPD,
+       CASE WHEN DAYS_INSTALMENT - DAYS_ENTRY_PAYMENT > 0 THEN DAYS_INSTALMENT - DAYS_ENTRY_PAYMENT ELSE 0 END::DOUBLE AS DBD
+FROM installments_payments
+"""
+
+INSTALLMENT_FEATURES_SQL = """
+WITH d AS (""" + INSTALLMENT_PAYMENT_DELTAS_SQL.replace(
+    "SELECT SK_ID_CURR, SK_ID_PREV, NUM_INSTALMENT_NUMBER,",
+    "SELECT SK_ID_CURR, NUM_INSTALMENT_VERSION, AMT_INSTALMENT, AMT_PAYMENT, DAYS_ENTRY_PAYMENT,") + """),
+s AS (
+SELECT SK_ID_CURR,
+       count(DISTINCT NUM_INSTALMENT_VERSION)::BIGINT AS INSTAL_NUM_INSTALMENT_VERSION_NUNIQUE,
+       max(DPD) AS INSTAL_DPD_MAX, avg(DPD) AS INSTAL_DPD_MEAN, coalesce(sum(DPD), 0) AS INSTAL_DPD_SUM,
+       max(DBD) AS INSTAL_DBD_MAX, avg(DBD) AS INSTAL_DBD_MEAN, coalesce(sum(DBD), 0) AS INSTAL_DBD_SUM,
+       max(PAYMENT_PERC) AS INSTAL_PAYMENT_PERC_MAX, avg(PAYMENT_PERC) AS INSTAL_PAYMENT_PERC_MEAN,
+       coalesce(sum(PAYMENT_PERC), 0) AS INSTAL_PAYMENT_PERC_SUM, var_samp(PAYMENT_PERC) AS INSTAL_PAYMENT_PERC_VAR,
+       max(PAYMENT_DIFF) AS INSTAL_PAYMENT_DIFF_MAX, avg(PAYMENT_DIFF) AS INSTAL_PAYMENT_DIFF_MEAN,
+       coalesce(sum(PAYMENT_DIFF), 0) AS INSTAL_PAYMENT_DIFF_SUM, var_samp(PAYMENT_DIFF) AS INSTAL_PAYMENT_DIFF_VAR,
+       max(AMT_INSTALMENT) AS INSTAL_AMT_INSTALMENT_MAX, avg(AMT_INSTALMENT) AS INSTAL_AMT_INSTALMENT_MEAN,
+       coalesce(sum(AMT_INSTALMENT), 0) AS INSTAL_AMT_INSTALMENT_SUM,
+       min(AMT_PAYMENT) AS INSTAL_AMT_PAYMENT_MIN, max(AMT_PAYMENT) AS INSTAL_AMT_PAYMENT_MAX,
+       avg(AMT_PAYMENT) AS INSTAL_AMT_PAYMENT_MEAN, coalesce(sum(AMT_PAYMENT), 0) AS INSTAL_AMT_PAYMENT_SUM,
+       max(DAYS_ENTRY_PAYMENT) AS INSTAL_DAYS_ENTRY_PAYMENT_MAX, avg(DAYS_ENTRY_PAYMENT) AS INSTAL_DAYS_ENTRY_PAYMENT_MEAN,
+       coalesce(sum(DAYS_ENTRY_PAYMENT), 0) AS INSTAL_DAYS_ENTRY_PAYMENT_SUM,
+       count(*)::BIGINT AS INSTAL_COUNT
+FROM d GROUP BY SK_ID_CURR)
+SELECT * REPLACE (
+  CASE WHEN isnan(INSTAL_PAYMENT_PERC_MEAN) THEN NULL ELSE INSTAL_PAYMENT_PERC_MEAN END AS INSTAL_PAYMENT_PERC_MEAN,
+  CASE WHEN isnan(INSTAL_PAYMENT_PERC_SUM) THEN NULL ELSE INSTAL_PAYMENT_PERC_SUM END AS INSTAL_PAYMENT_PERC_SUM,
+  CASE WHEN isnan(INSTAL_PAYMENT_PERC_VAR) THEN NULL ELSE INSTAL_PAYMENT_PERC_VAR END AS INSTAL_PAYMENT_PERC_VAR)
+FROM s
+"""
+
+POS_FEATURES_SQL = """
+SELECT SK_ID_CURR,
+       max(MONTHS_BALANCE) AS POS_MONTHS_BALANCE_MAX, avg(MONTHS_BALANCE) AS POS_MONTHS_BALANCE_MEAN,
+       count(*)::BIGINT AS POS_MONTHS_BALANCE_SIZE,
+       max(SK_DPD) AS POS_SK_DPD_MAX, avg(SK_DPD) AS POS_SK_DPD_MEAN,
+       max(SK_DPD_DEF) AS POS_SK_DPD_DEF_MAX, avg(SK_DPD_DEF) AS POS_SK_DPD_DEF_MEAN,
+       count(*)::BIGINT AS POS_COUNT
+FROM pos_cash_balance GROUP BY SK_ID_CURR
+"""
+
+BUREAU_BALANCE_PER_LOAN_SQL = """
+SELECT SK_ID_BUREAU, min(MONTHS_BALANCE) AS MONTHS_BALANCE_MIN, max(MONTHS_BALANCE) AS MONTHS_BALANCE_MAX,
+       count(*)::BIGINT AS MONTHS_BALANCE_SIZE
+FROM bureau_balance GROUP BY SK_ID_BUREAU
+"""
+
+BUREAU_BALANCE_STATUS_SHARES_SQL = """
+WITH per_loan AS (
+  SELECT SK_ID_BUREAU, STATUS AS level, count(*) * 1.0 / sum(count(*)) OVER (PARTITION BY SK_ID_BUREAU) AS s
+  FROM bureau_balance GROUP BY SK_ID_BUREAU, STATUS),
+loans AS (
+  SELECT b.SK_ID_CURR, count(*) AS n FROM bureau b
+  WHERE b.SK_ID_BUREAU IN (SELECT SK_ID_BUREAU FROM bureau_balance) GROUP BY b.SK_ID_CURR)
+SELECT b.SK_ID_CURR, p.level, 'BURO_STATUS_' || coalesce(p.level, 'nan') || '_MEAN_MEAN' AS feature_name,
+       sum(p.s) / any_value(l.n) AS share
+FROM per_loan p JOIN bureau b USING (SK_ID_BUREAU) JOIN loans l ON l.SK_ID_CURR = b.SK_ID_CURR
+GROUP BY b.SK_ID_CURR, p.level
+"""
+
+HISTORY_COVERAGE_SQL = """
+WITH apps AS (SELECT SK_ID_CURR FROM application_train UNION ALL SELECT SK_ID_CURR FROM application_test)
+SELECT a.SK_ID_CURR,
+       (SELECT count(*) FROM bureau t WHERE t.SK_ID_CURR = a.SK_ID_CURR)::BIGINT AS bureau_rows,
+       (SELECT count(*) FROM previous_application t WHERE t.SK_ID_CURR = a.SK_ID_CURR)::BIGINT AS previous_rows,
+       (SELECT count(*) FROM pos_cash_balance t WHERE t.SK_ID_CURR = a.SK_ID_CURR)::BIGINT AS pos_rows,
+       (SELECT count(*) FROM installments_payments t WHERE t.SK_ID_CURR = a.SK_ID_CURR)::BIGINT AS instal_rows,
+       (SELECT count(*) FROM credit_card_balance t WHERE t.SK_ID_CURR = a.SK_ID_CURR)::BIGINT AS card_rows
+FROM apps a
+"""
+# Counts of zero are reported as null: "no rows" as the left joins see it.
+HISTORY_COVERAGE_SQL = (
+    "SELECT SK_ID_CURR, nullif(bureau_rows, 0) AS bureau_rows, nullif(previous_rows, 0) AS previous_rows, "
+    "nullif(pos_rows, 0) AS pos_rows, nullif(instal_rows, 0) AS instal_rows, nullif(card_rows, 0) AS card_rows "
+    "FROM (" + HISTORY_COVERAGE_SQL + ")"
+)
+
+APPLICATION_FEATURES_SQL = """
+WITH apps AS (
+  SELECT SK_ID_CURR, TARGET, FLAG_OWN_CAR, FLAG_OWN_REALTY, DAYS_EMPLOYED, DAYS_BIRTH, AMT_INCOME_TOTAL,
+         AMT_CREDIT, CNT_FAM_MEMBERS, AMT_ANNUITY FROM application_train
+  UNION ALL
+  SELECT SK_ID_CURR, NULL, FLAG_OWN_CAR, FLAG_OWN_REALTY, DAYS_EMPLOYED, DAYS_BIRTH, AMT_INCOME_TOTAL,
+         AMT_CREDIT, CNT_FAM_MEMBERS, AMT_ANNUITY FROM application_test),
+car AS (SELECT FLAG_OWN_CAR AS v, (row_number() OVER (ORDER BY min(SK_ID_CURR)) - 1)::INT AS code
+        FROM apps WHERE FLAG_OWN_CAR IS NOT NULL GROUP BY FLAG_OWN_CAR),
+realty AS (SELECT FLAG_OWN_REALTY AS v, (row_number() OVER (ORDER BY min(SK_ID_CURR)) - 1)::INT AS code
+           FROM apps WHERE FLAG_OWN_REALTY IS NOT NULL GROUP BY FLAG_OWN_REALTY),
+c AS (SELECT a.*, nullif(DAYS_EMPLOYED, 365243) AS de FROM apps a)
+SELECT SK_ID_CURR, TARGET::BIGINT AS TARGET,
+       coalesce((SELECT code FROM car WHERE v = c.FLAG_OWN_CAR), -1) AS FLAG_OWN_CAR,
+       coalesce((SELECT code FROM realty WHERE v = c.FLAG_OWN_REALTY), -1) AS FLAG_OWN_REALTY,
+       de AS DAYS_EMPLOYED,
+       CASE WHEN DAYS_BIRTH = 0 THEN CASE WHEN de > 0 THEN 'inf'::DOUBLE WHEN de < 0 THEN '-inf'::DOUBLE END
+            ELSE de / DAYS_BIRTH END AS DAYS_EMPLOYED_PERC,
+       CASE WHEN AMT_CREDIT = 0 THEN CASE WHEN AMT_INCOME_TOTAL > 0 THEN 'inf'::DOUBLE WHEN AMT_INCOME_TOTAL < 0 THEN '-inf'::DOUBLE END
+            ELSE AMT_INCOME_TOTAL / AMT_CREDIT END AS INCOME_CREDIT_PERC,
+       CASE WHEN CNT_FAM_MEMBERS = 0 THEN CASE WHEN AMT_INCOME_TOTAL > 0 THEN 'inf'::DOUBLE WHEN AMT_INCOME_TOTAL < 0 THEN '-inf'::DOUBLE END
+            ELSE AMT_INCOME_TOTAL / CNT_FAM_MEMBERS END AS INCOME_PER_PERSON,
+       CASE WHEN AMT_INCOME_TOTAL = 0 THEN CASE WHEN AMT_ANNUITY > 0 THEN 'inf'::DOUBLE WHEN AMT_ANNUITY < 0 THEN '-inf'::DOUBLE END
+            ELSE AMT_ANNUITY / AMT_INCOME_TOTAL END AS ANNUITY_INCOME_PERC,
+       CASE WHEN AMT_CREDIT = 0 THEN CASE WHEN AMT_ANNUITY > 0 THEN 'inf'::DOUBLE WHEN AMT_ANNUITY < 0 THEN '-inf'::DOUBLE END
+            ELSE AMT_ANNUITY / AMT_CREDIT END AS PAYMENT_RATE
+FROM c
+"""
+
+CARD_STATUS_INDICATOR_STATS_SQL = """
+WITH levels AS (SELECT DISTINCT NAME_CONTRACT_STATUS AS level FROM credit_card_balance
+                WHERE NAME_CONTRACT_STATUS IS NOT NULL UNION ALL SELECT NULL),
+n AS (SELECT SK_ID_CURR, count(*) AS n FROM credit_card_balance GROUP BY SK_ID_CURR),
+k AS (SELECT n.SK_ID_CURR, l.level, n.n,
+             (SELECT count(*) FROM credit_card_balance c
+              WHERE c.SK_ID_CURR = n.SK_ID_CURR AND c.NAME_CONTRACT_STATUS IS NOT DISTINCT FROM l.level) AS k
+      FROM n, levels l)
+SELECT SK_ID_CURR, level, 'CC_NAME_CONTRACT_STATUS_' || coalesce(level, 'nan') AS feature_name,
+       (k = n)::INT AS "MIN", (k > 0)::INT AS "MAX", k / n AS "MEAN", k::BIGINT AS "SUM",
+       CASE WHEN n > 1 THEN k * (n - k) / (n * (n - 1.0)) END AS "VAR"
+FROM k
+"""

@@ -12,7 +12,7 @@ from riskfold.operators.sample import stratified_sample as _stratified
 from riskfold.operators.scale import fit_standard, standard_columns
 from riskfold.plans.features import KEY, applicants
 from riskfold.session import new_run_dir
-from riskfold.sources.tables import read_table
+from riskfold.sources.tables import declared_columns, read_table
 
 TARGET = "TARGET"
 
@@ -129,3 +129,58 @@ def lookup_applicants(spark: SparkSession, base_dir: str) -> DataFrame:
     known = (_train(spark, base_dir).select(KEY, F.lit("train").alias("found_in"))
              .unionByName(read_table(spark, base_dir, "application_test").select(KEY, F.lit("test").alias("found_in"))))
     return ids.join(known, KEY, "left")
+
+
+# ------------------------------------------------------- reference SQL
+# The same results stated in plain SQL (DuckDB dialect, tables as views
+# under their own names), used to test the jobs above.
+
+def _numeric_application_columns() -> list[str]:
+    return [c for c, t in declared_columns("application_train")
+            if t in ("BIGINT", "DOUBLE") and c not in (KEY, TARGET)]
+
+
+def _string_application_columns() -> list[str]:
+    return [c for c, t in declared_columns("application_train") if t == "STRING"]
+
+
+CLASS_MEANS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, TARGET, count({c})::BIGINT AS n_values, avg({c}) AS mean "
+    f"FROM application_train WHERE TARGET IS NOT NULL GROUP BY TARGET"
+    for c in _numeric_application_columns())
+
+CLASS_WEIGHTS_SQL = """
+SELECT TARGET, count(*)::BIGINT AS rows,
+       CASE WHEN TARGET = 1 THEN (SELECT count(*) FROM application_train WHERE TARGET = 0) / count(*)
+            ELSE 1.0 END AS weight
+FROM application_train WHERE TARGET IS NOT NULL GROUP BY TARGET
+"""
+
+VALUE_COUNTS_SQL = "SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, level)::INT AS rank FROM (" + \
+    " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS level, count(*)::BIGINT AS count FROM application_train "
+        f"WHERE {c} IS NOT NULL GROUP BY {c}" for c in _string_application_columns()) + ")"
+
+FILL_RATE_SELECT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c})::BIGINT AS filled, count(*)::BIGINT AS rows, "
+    f"count({c}) / count(*) AS fill_rate, count({c}) / count(*) >= 0.8 AS kept FROM application_train"
+    for c, _ in declared_columns("application_train") if c not in (KEY, TARGET))
+
+HISTOGRAM_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+  WITH r AS (SELECT CASE WHEN min({c}) = max({c}) THEN min({c}) - 0.5 ELSE min({c}) END AS lo,
+                    CASE WHEN min({c}) = max({c}) THEN max({c}) + 0.5 ELSE max({c}) END AS hi
+             FROM application_train WHERE isfinite({c}::DOUBLE)),
+  b AS (SELECT least(floor(({c} - r.lo) / ((r.hi - r.lo) / 30)), 29)::INT AS bin, count(*) AS n
+        FROM application_train, r WHERE isfinite({c}::DOUBLE) GROUP BY 1)
+  SELECT '{c}' AS column_name, g.bin::INT AS bin, r.lo + g.bin * (r.hi - r.lo) / 30 AS lower,
+         r.lo + (g.bin + 1) * (r.hi - r.lo) / 30 AS upper, coalesce(b.n, 0)::BIGINT AS count
+  FROM r, (SELECT range AS bin FROM range(30)) g LEFT JOIN b ON b.bin = g.bin
+  WHERE r.lo IS NOT NULL)""" for c in _numeric_application_columns())
+
+LOOKUP_APPLICANTS_SQL = """
+SELECT r.SK_ID_CURR,
+       CASE WHEN r.SK_ID_CURR IN (SELECT SK_ID_CURR FROM application_train) THEN 'train'
+            WHEN r.SK_ID_CURR IN (SELECT SK_ID_CURR FROM application_test) THEN 'test' END AS found_in
+FROM (SELECT DISTINCT SK_ID_CURR FROM scoring_requests WHERE SK_ID_CURR IS NOT NULL) r
+"""

@@ -111,6 +111,11 @@ RAW_TABLES = (
 )
 
 
+def declared_columns(name: str) -> list[tuple[str, str]]:
+    """``(column, type)`` pairs of a declared schema, in order, without Spark."""
+    return [tuple(part.split()[:2]) for part in " ".join(SCHEMAS[name].split()).split(", ")]
+
+
 def schema_of(name: str) -> StructType:
     return StructType.fromDDL(" ".join(SCHEMAS[name].split()))
 
