@@ -55,7 +55,7 @@ class Ensemble:
     def features(self) -> list[str]:
         """Distinct split features, in code-point order."""
         return sorted({n.feature for t in self.trees.values() for n in t.values()
-                       if n.feature is not None and n.left is not None})
+                       if n.feature is not None and n.left is not None and n.threshold is not None})
 
 
 def model_nodes(nodes: DataFrame, model_name: str) -> DataFrame:
@@ -64,6 +64,10 @@ def model_nodes(nodes: DataFrame, model_name: str) -> DataFrame:
 
 
 def load_ensemble(nodes: DataFrame, model_name: str) -> Ensemble:
+    """Collect one model.  A node with both children is an inner node; any
+    other node is a leaf whose missing value counts as 0.  An inner node with
+    no feature name or no threshold cannot send a row left, so rows go right
+    there, in scoring and in attributions alike."""
     rows = model_nodes(nodes, model_name).limit(MAX_NODES + 1).collect()
     if len(rows) > MAX_NODES:
         raise ValueError(f"model {model_name!r} has more than {MAX_NODES} nodes")
@@ -71,11 +75,18 @@ def load_ensemble(nodes: DataFrame, model_name: str) -> Ensemble:
         raise ValueError(f"no model named {model_name!r} in the node table")
     ens = Ensemble(model_name)
     for r in rows:
-        is_leaf = r["left_child"] is None or r["right_child"] is None or r["feature"] is None
+        inner = r["left_child"] is not None and r["right_child"] is not None
         ens.trees.setdefault(r["tree_id"], {})[r["node_id"]] = Node(
-            r["node_id"], None if is_leaf else r["feature"], r["threshold"],
-            None if is_leaf else r["left_child"], None if is_leaf else r["right_child"],
-            r["leaf_value"] if is_leaf else None, float(r["cover"]))
+            r["node_id"], r["feature"] if inner else None, r["threshold"] if inner else None,
+            r["left_child"] if inner else None, r["right_child"] if inner else None,
+            None if inner else float(r["leaf_value"] or 0.0), float(r["cover"]))
+    for tid, tree in ens.trees.items():
+        if 0 not in tree:
+            raise ValueError(f"model {model_name!r}, tree {tid}: no root node 0")
+        for n in tree.values():
+            for child in (n.left, n.right):
+                if child is not None and child not in tree:
+                    raise ValueError(f"model {model_name!r}, tree {tid}: node {n.node_id} points to missing node {child}")
     return ens
 
 
@@ -85,6 +96,8 @@ def tree_expression(tree: dict[int, Node], value_of, node_id: int = 0) -> Column
     n = tree[node_id]
     if n.left is None:
         return F.lit(float(n.leaf_value or 0.0))
+    if n.feature is None or n.threshold is None:
+        return tree_expression(tree, value_of, n.right)
     return F.when(value_of(n.feature) <= F.lit(float(n.threshold)),
                   tree_expression(tree, value_of, n.left)).otherwise(tree_expression(tree, value_of, n.right))
 
@@ -121,9 +134,9 @@ def zero_filled_value(name: str) -> Column:
 # -------------------------------------------------------------- importance
 
 def split_importance(nodes: DataFrame) -> DataFrame:
-    """Inner nodes per (model, feature); a feature split twice on a path counts twice."""
-    inner = first_per_key(nodes, ["model_name", "tree_id", "node_id"]).where(
-        F.col("feature").isNotNull() & F.col("left_child").isNotNull())
+    """Nodes splitting on each feature per model; a feature split twice on a
+    path counts twice, and copies of a node count once."""
+    inner = first_per_key(nodes, ["model_name", "tree_id", "node_id"]).where(F.col("feature").isNotNull())
     return inner.groupBy("model_name", "feature").agg(F.count(F.lit(1)).alias("splits"))
 
 
@@ -170,6 +183,9 @@ def _leaves(ens: Ensemble, index: dict[str, int]) -> list[_Leaf]:
                 out.append(_Leaf(float(n.leaf_value or 0.0), order, [feats[f] for f in order],
                                  [ratio[f] for f in order]))
                 return
+            if n.feature is None or n.threshold is None:
+                walk(n.right, path)
+                return
             f = index[n.feature]
             for child, left in ((n.left, True), (n.right, False)):
                 r = tree[child].cover / n.cover if n.cover else 0.0
