@@ -24,7 +24,7 @@ from riskfold.operators.aggregate import (
     string_columns,
     to_long,
 )
-from riskfold.operators.encode import apply_flag_codes, level_match
+from riskfold.operators.encode import MAX_LEVELS, apply_flag_codes, level_match
 
 KEY = "SK_ID_CURR"
 SENTINEL_DAYS = 365243
@@ -291,8 +291,10 @@ def card_feature_names(cards: DataFrame) -> list[str]:
 def card_status_indicator_stats(cards: DataFrame, column: str = "NAME_CONTRACT_STATUS") -> DataFrame:
     """Five statistics of each status indicator per applicant, every level
     (the table's non-null levels plus null) on every applicant."""
-    levels = [r[0] for r in cards.where(F.col(column).isNotNull()).select(column).distinct()
-              .orderBy(column).collect()] + [None]
+    found = cards.where(F.col(column).isNotNull()).select(column).distinct().limit(MAX_LEVELS + 1).collect()
+    if len(found) > MAX_LEVELS:
+        raise ValueError(f"{column}: more than {MAX_LEVELS} levels")
+    levels = sorted(r[0] for r in found) + [None]
     counts = [F.count_if(level_match(column, lvl)).alias(f"k{i}") for i, lvl in enumerate(levels)]
     g = cards.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"), *counts)
     n = F.col("n")
