@@ -91,6 +91,7 @@ SCORING_FIELDS = [
     ("Moyenne_Jours_Fin_Credit_Bureau", "double", 0.0),
     ("Revenu_Par_Personne", "double", 0.0),]
 
+# Text accepted for each kind (regular expressions, matched after trimming).
 _FLOAT_TEXT = r"(?i)^[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity|nan)$"
 _INT_TEXT = r"^[+-]?\d+(\.0*)?$"
 _TRUE = ["true", "t", "y", "yes", "on", "1"]
@@ -104,25 +105,37 @@ def _field_schema() -> str:
     return ", ".join(f"`{n}` string" for n, _, _ in SCORING_FIELDS)
 
 
-def _as_double(t: Column) -> Column:
-    low = F.lower(t)
-    return (F.when(low.isin("inf", "+inf", "infinity", "+infinity"), F.lit(float("inf")))
-            .when(low.isin("-inf", "-infinity"), F.lit(float("-inf")))
-            .when(low.isin("nan", "+nan", "-nan"), F.lit(float("nan")))
-            .otherwise(t.try_cast("double")))
+def _words(words: list[str]) -> str:
+    return ", ".join(f"'{w}'" for w in words)
 
 
-def _coerce(raw: Column, kind: str) -> Column:
-    """Typed value of one field's raw text, null when it does not parse."""
-    t = F.trim(raw)
+def _coerce_sql(raw: str, kind: str) -> str:
+    """SQL for the typed value of one field's raw text, null when it does not parse.
+
+    Expressions are written as SQL text so that a record of many fields is
+    built with a handful of calls into the JVM.
+    """
     if kind == "double":
         # Non-standard number tokens come back quoted from the JSON reader.
-        t = F.regexp_replace(t, r'^"(NaN|Infinity|-Infinity)"$', "$1")
-        return F.when(t.rlike(_FLOAT_TEXT), _as_double(t))
+        t = f"regexp_replace(trim({raw}), r'^\"(NaN|Infinity|-Infinity)\"$', '$1')"
+        return (f"CASE WHEN {t} RLIKE r'{_FLOAT_TEXT}' THEN CASE "
+                f"WHEN lower({t}) IN ('inf', '+inf', 'infinity', '+infinity') THEN double('inf') "
+                f"WHEN lower({t}) IN ('-inf', '-infinity') THEN double('-inf') "
+                f"WHEN lower({t}) IN ('nan', '+nan', '-nan') THEN double('nan') "
+                f"ELSE try_cast({t} AS DOUBLE) END END")
     if kind == "bigint":
-        return F.when(t.rlike(_INT_TEXT), F.regexp_extract(t, r"^([+-]?\d+)", 1).try_cast("bigint"))
-    low = F.lower(raw)
-    return F.when(low.isin(*_TRUE), F.lit(True)).when(low.isin(*_FALSE), F.lit(False))
+        return (f"CASE WHEN trim({raw}) RLIKE r'{_INT_TEXT}' "
+                f"THEN try_cast(regexp_extract(trim({raw}), r'^([+-]?\d+)', 1) AS BIGINT) END")
+    return (f"CASE WHEN lower({raw}) IN ({_words(_TRUE)}) THEN true "
+            f"WHEN lower({raw}) IN ({_words(_FALSE)}) THEN false END")
+
+
+def _default_sql(kind: str, default) -> str:
+    if default is None:
+        return f"CAST(NULL AS {kind.upper()})"
+    if kind == "boolean":
+        return "true" if default else "false"
+    return f"CAST({default!r} AS {kind.upper()})"
 
 
 def validate(df: DataFrame, body: str = "body", fields=SCORING_FIELDS) -> DataFrame:
@@ -132,30 +145,27 @@ def validate(df: DataFrame, body: str = "body", fields=SCORING_FIELDS) -> DataFr
     Parsing, coercion and the checks are separate projections so that each
     field's text is parsed once and reused by both the record and the checks.
     """
-    keep = [F.col(f"`{c}`") for c in df.columns]
+    keep = [f"`{c}`" for c in df.columns]
     parsed = F.from_json(F.col(body), _field_schema(), {"allowNonNumericNumbers": "true"})
     keys = F.json_object_keys(F.regexp_replace(F.col(body), _BARE_SPECIAL, "${sp}0"))
-    raw = df.select(*keep, keys.alias("__k"), parsed.alias("__p")).select(
-        *keep, "__k", *[F.col("__p").getField(n).alias(f"__r{i}") for i, (n, _, _) in enumerate(fields)])
-    coerced = raw.select(*keep, "__k", *[F.col(f"__r{i}") for i in range(len(fields))],
-                         *[_coerce(F.col(f"__r{i}"), kind).alias(f"__v{i}") for i, (_, kind, _) in enumerate(fields)])
-    finals, errors = [], [F.when(F.col("__k").isNull(), F.lit("body: not a JSON object"))]
+    n = len(fields)
+    raw = df.select(*keep, keys.alias("__k"), parsed.alias("__p")).selectExpr(
+        *keep, "__k", *[f"__p.`{name}` AS __r{i}" for i, (name, _, _) in enumerate(fields)])
+    coerced = raw.selectExpr(*keep, "__k", *[f"__r{i}" for i in range(n)],
+                             *[f"{_coerce_sql(f'__r{i}', kind)} AS __v{i}" for i, (_, kind, _) in enumerate(fields)])
+    finals, errors = [], ["CASE WHEN __k IS NULL THEN 'body: not a JSON object' END"]
     for i, (name, kind, default) in enumerate(fields):
-        r, v = F.col(f"__r{i}"), F.col(f"__v{i}")
-        present = F.array_contains(F.col("__k"), F.lit(name))
-        fallback = F.lit(default).cast(kind) if default is not None else F.lit(None).cast(kind)
-        finals.append(F.when(present, v).otherwise(fallback).alias(f"__f{i}"))
-        errors.append(
-            F.when(F.col("__k").isNull(), F.lit(None))
-            .when(~present, F.lit(f"{name}: missing") if default is None else F.lit(None))
-            .when(r.isNull(), F.lit(f"{name}: null"))
-            .when(v.isNull(), F.lit(f"{name}: not a valid {kind}")))
-    err = F.array_compact(F.array(*errors))
+        present = f"array_contains(__k, '{name}')"
+        missing = f"'{name}: missing'" if default is None else "NULL"
+        finals.append(f"CASE WHEN {present} THEN __v{i} ELSE {_default_sql(kind, default)} END AS __f{i}")
+        errors.append(f"CASE WHEN __k IS NULL THEN NULL WHEN NOT {present} THEN {missing} "
+                      f"WHEN __r{i} IS NULL THEN '{name}: null' "
+                      f"WHEN __v{i} IS NULL THEN '{name}: not a valid {kind}' END")
     # Final values are plain columns, so a consumer that reads a field many
     # times (a tree ensemble) reads a column instead of re-deriving it.
-    checked = coerced.select(*keep, err.alias("errors"), *finals)
-    record = F.struct(*[F.col(f"__f{i}").alias(n) for i, (n, _, _) in enumerate(fields)])
-    return checked.select(*keep, (F.size("errors") == 0).alias("valid"), "errors", record.alias("record"))
+    checked = coerced.selectExpr(*keep, f"array_compact(array({', '.join(errors)})) AS errors", *finals)
+    record = "named_struct(" + ", ".join(f"'{name}', __f{i}" for i, (name, _, _) in enumerate(fields)) + ") AS record"
+    return checked.selectExpr(*keep, "size(errors) = 0 AS valid", "errors", record)
 
 
 def record_value(name: str) -> Column:
