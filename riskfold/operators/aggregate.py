@@ -31,40 +31,57 @@ Spec = Sequence[tuple[str, Sequence[str]]]
 STATS = ("MIN", "MAX", "MEAN", "SUM", "VAR")
 
 
-def _is_float(df: DataFrame, col: str) -> bool:
-    return isinstance(df.schema[col].dataType, (DoubleType, FloatType))
+def _types(df: DataFrame) -> dict:
+    return {f.name: f.dataType for f in df.schema.fields}
 
 
-def stat_expr(df: DataFrame, col: str, stat: str, pred: Column | None = None) -> Column:
-    """One statistic of ``col``, optionally restricted to rows where ``pred`` holds."""
-    c = F.col(col) if pred is None else F.when(pred, F.col(col))
-    floating = _is_float(df, col)
+def sql_string(value: str) -> str:
+    """A SQL string literal holding ``value`` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def stat_sql(col: str, stat: str, dtype, pred: str | None = None) -> str:
+    """SQL for one statistic of ``col``, optionally over rows where ``pred`` holds.
+
+    Statistics are written as SQL text so that hundreds of them cost one
+    call into the JVM each while the plan is built.
+    """
+    c = f"`{col}`" if pred is None else f"CASE WHEN {pred} THEN `{col}` END"
+    floating = isinstance(dtype, (DoubleType, FloatType))
+    null = "CAST(NULL AS DOUBLE)"
     if stat == "MIN":
-        e = F.min(c)
+        e = f"min({c})"
     elif stat == "MAX":
-        e = F.max(c)
+        e = f"max({c})"
     elif stat == "MEAN":
-        e = nan_to_null(F.avg(c))
+        e = f"nanvl(avg({c}), {null})"
     elif stat == "SUM":
-        e = F.coalesce(F.sum(c), F.lit(0).cast(df.schema[col].dataType))
-        e = nan_to_null(e) if floating else e
+        e = f"coalesce(sum({c}), CAST(0 AS {dtype.simpleString()}))"
+        e = f"nanvl({e}, {null})" if floating else e
     elif stat == "VAR":
-        e = nan_to_null(F.var_samp(c))
+        e = f"nanvl(var_samp({c}), {null})"
     elif stat == "SIZE":
-        e = F.count(F.lit(1)) if pred is None else F.count_if(pred)
+        e = "count(1)" if pred is None else f"count_if({pred})"
     elif stat == "NUNIQUE":
-        e = F.count_distinct(c)
+        e = f"count(DISTINCT {c})"
     else:
         raise ValueError(f"unknown statistic {stat}")
     if pred is not None and stat != "SIZE":
         # A segment without rows leaves every statistic null, sums included.
-        e = F.when(F.count_if(pred) > 0, e)
+        e = f"CASE WHEN count_if({pred}) > 0 THEN {e} END"
     return e
 
 
-def spec_columns(df: DataFrame, spec: Spec, prefix: str, pred: Column | None = None) -> list[Column]:
+def stat_expr(df: DataFrame, col: str, stat: str, pred: str | None = None, types: dict | None = None) -> Column:
+    """One statistic of ``col`` as a column, optionally restricted by the SQL predicate ``pred``."""
+    types = types or _types(df)
+    return F.expr(stat_sql(col, stat, types[col], pred))
+
+
+def spec_columns(df: DataFrame, spec: Spec, prefix: str, pred: str | None = None) -> list[Column]:
+    types = _types(df)
     return [
-        stat_expr(df, col, stat, pred).alias(f"{prefix}{col}_{stat}")
+        stat_expr(df, col, stat, pred, types).alias(f"{prefix}{col}_{stat}")
         for col, stats in spec
         for stat in stats
     ]

@@ -94,6 +94,7 @@ SCORING_FIELDS = [
 # Text accepted for each kind (regular expressions, matched after trimming).
 _FLOAT_TEXT = r"(?i)^[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity|nan)$"
 _INT_TEXT = r"^[+-]?\d+(\.0*)?$"
+_INT_PART = r"^([+-]?\d+)"
 _TRUE = ["true", "t", "y", "yes", "on", "1"]
 _FALSE = ["false", "f", "n", "no", "off", "0"]
 # Bare non-standard number tokens in value position; keys are listed after
@@ -125,7 +126,7 @@ def _coerce_sql(raw: str, kind: str) -> str:
                 f"ELSE try_cast({t} AS DOUBLE) END END")
     if kind == "bigint":
         return (f"CASE WHEN trim({raw}) RLIKE r'{_INT_TEXT}' "
-                f"THEN try_cast(regexp_extract(trim({raw}), r'^([+-]?\d+)', 1) AS BIGINT) END")
+                f"THEN try_cast(regexp_extract(trim({raw}), r'{_INT_PART}', 1) AS BIGINT) END")
     return (f"CASE WHEN lower({raw}) IN ({_words(_TRUE)}) THEN true "
             f"WHEN lower({raw}) IN ({_words(_FALSE)}) THEN false END")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskfold.functions.expressions import guarded_divide, positive_part
 from riskfold.operators.aggregate import (
     STATS,
+    sql_string,
     indicator_stats,
     multi_agg,
     numeric_columns,
@@ -129,7 +130,7 @@ def application_encoded(apps: DataFrame, flag_codes: DataFrame, levels: dict) ->
     coded, other strings one-hot encoded, sentinel cleared, ratios added."""
     replaced = set(FLAG_COLUMNS) | set(levels) | {"CODE_GENDER", "DAYS_EMPLOYED"}
     passthrough = [F.col(f"`{c}`") for c in apps.columns if c not in replaced]
-    indicators = [level_match(c, lvl).cast("int").alias(name)
+    indicators = [F.expr(f"CAST({level_sql(c, lvl)} AS INT)").alias(name)
                   for c, pairs in levels.items() for lvl, name in pairs]
     return apps.select(*passthrough, *apply_flag_codes(flag_codes, FLAG_COLUMNS),
                        *_application_derived_columns(), *indicators)
@@ -140,9 +141,7 @@ def application_encoded(apps: DataFrame, flag_codes: DataFrame, levels: dict) ->
 def bureau_balance_per_loan(bb: DataFrame, levels: dict | None = None) -> DataFrame:
     """Per external loan: earliest and latest month and the number of status rows,
     plus, given a vocabulary, the share of months in each status level."""
-    shares = []
-    for c, pairs in (levels or {}).items():
-        shares += [F.avg(level_match(c, lvl).cast("int")).alias(f"{name}_MEAN") for lvl, name in pairs]
+    shares = share_columns(bb, levels or {}, "")
     return bb.groupBy("SK_ID_BUREAU").agg(
         F.min("MONTHS_BALANCE").alias("MONTHS_BALANCE_MIN"),
         F.max("MONTHS_BALANCE").alias("MONTHS_BALANCE_MAX"),
@@ -159,13 +158,18 @@ def bureau_loans(bureau: DataFrame, bb: DataFrame, levels: dict | None = None) -
 def segmented_columns(loans: DataFrame, spec, prefix: str, segments) -> list:
     cols = spec_columns(loans, spec, prefix)
     for seg_prefix, col, value in segments:
-        cols += spec_columns(loans, spec, seg_prefix, F.col(col) == F.lit(value))
+        cols += spec_columns(loans, spec, seg_prefix, f"`{col}` = {sql_string(value)}")
     return cols
 
 
+def level_sql(column: str, level: str | None) -> str:
+    """SQL that is true where ``column`` holds ``level`` (null matches the null level)."""
+    return f"`{column}` IS NULL" if level is None else f"`{column}` <=> {sql_string(level)}"
+
+
 def share_columns(df: DataFrame, levels: dict, prefix: str, suffix: str = "_MEAN") -> list:
     """Mean of each level indicator: the share of a key's rows holding the level."""
-    return [F.avg(level_match(c, lvl).cast("int")).alias(f"{prefix}{name}{suffix}")
+    return [F.expr(f"avg(CAST({level_sql(c, lvl)} AS INT))").alias(f"{prefix}{name}{suffix}")
             for c, pairs in levels.items() for lvl, name in pairs]
 
 
@@ -270,10 +274,11 @@ def card_features_wide(cards: DataFrame, levels: dict | None = None) -> DataFram
     """Five statistics of every numeric statement column, status indicator
     statistics from one count per level, and the statement count."""
     nums = card_numeric_columns(cards)
-    aggs = [stat_expr(cards, c, s).alias(f"CC_{c}_{s}") for c in nums for s in STATS]
+    types = {f.name: f.dataType for f in cards.schema.fields}
+    aggs = [stat_expr(cards, c, s, types=types).alias(f"CC_{c}_{s}") for c in nums for s in STATS]
     counts = []
     for c, pairs in (levels or {}).items():
-        counts += [F.count_if(level_match(c, lvl)).alias(f"__k_{name}") for lvl, name in pairs]
+        counts += [F.expr(f"count_if({level_sql(c, lvl)})").alias(f"__k_{name}") for lvl, name in pairs]
     g = cards.groupBy(KEY).agg(*aggs, *counts, F.count(F.lit(1)).alias("CC_COUNT"))
     derived = []
     for c, pairs in (levels or {}).items():
