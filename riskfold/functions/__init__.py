@@ -4,9 +4,11 @@ from riskfold.functions.expressions import (
     INF,
     clamp_bin,
     guarded_divide,
+    infinite_to_null,
     nan_to_null,
     positive_part,
     sanitize_name,
+    sentinel_to_null,
     zero_filled,
 )
 
@@ -14,8 +16,10 @@ __all__ = [
     "INF",
     "clamp_bin",
     "guarded_divide",
+    "infinite_to_null",
     "nan_to_null",
     "positive_part",
     "sanitize_name",
+    "sentinel_to_null",
     "zero_filled",
 ]

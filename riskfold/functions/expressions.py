@@ -56,3 +56,15 @@ def clamp_bin(x, lo, width, bins: int) -> Column:
 def sanitize_name(name: str) -> str:
     """Drop every character other than ASCII letters, digits and ``_``."""
     return _NAME_JUNK.sub("", name)
+
+
+def infinite_to_null(x) -> Column:
+    """Both infinities (and NaN) to null, as a double."""
+    x = _c(x).cast("double")
+    return F.when(F.isnan(x) | (F.abs(x) == F.lit(INF)), F.lit(None).cast("double")).otherwise(x)
+
+
+def sentinel_to_null(x, sentinel: int = 365243) -> Column:
+    """The "never" day sentinel to null, other values unchanged."""
+    x = _c(x)
+    return F.when(x != F.lit(sentinel), x)

@@ -172,3 +172,17 @@ def validate(df: DataFrame, body: str = "body", fields=SCORING_FIELDS) -> DataFr
 def record_value(name: str) -> Column:
     """Model input from a validated record: booleans as 1/0, numbers as doubles."""
     return F.col("record").getField(name).cast("double")
+
+
+def request_bodies(df: DataFrame, key: str = "SK_ID_CURR", fields=SCORING_FIELDS) -> DataFrame:
+    """One JSON request body per row from a table of scoring fields, nulls as 0
+    (false for booleans); fields the table lacks are left out, so their
+    defaults apply when the body is validated."""
+    present = set(df.columns)
+    parts = []
+    for name, kind, _ in fields:
+        if name not in present:
+            continue
+        zero = "false" if kind == "boolean" else f"CAST(0 AS {kind.upper()})"
+        parts.append(f"'{name}', coalesce(CAST(`{name}` AS {kind.upper()}), {zero})")
+    return df.selectExpr(f"`{key}`", f"to_json(named_struct({', '.join(parts)})) AS body")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskfold.functions.expressions import guarded_divide, positive_part
+from riskfold.functions.expressions import guarded_divide, positive_part, sentinel_to_null
 from riskfold.operators.aggregate import (
     STATS,
     sql_string,
@@ -108,7 +108,7 @@ def applicants(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def _application_derived_columns() -> list:
-    days_employed = F.when(F.col("DAYS_EMPLOYED") != SENTINEL_DAYS, F.col("DAYS_EMPLOYED"))
+    days_employed = sentinel_to_null("DAYS_EMPLOYED", SENTINEL_DAYS)
     return [
         days_employed.alias("DAYS_EMPLOYED"),
         guarded_divide(days_employed, "DAYS_BIRTH").alias("DAYS_EMPLOYED_PERC"),
@@ -216,7 +216,7 @@ def bureau_balance_status_shares(bureau: DataFrame, bb: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- previous
 
 def previous_prepared(prev: DataFrame) -> DataFrame:
-    cleaned = [F.when(F.col(c) != SENTINEL_DAYS, F.col(c)).alias(c) if c in PREVIOUS_SENTINEL_COLUMNS
+    cleaned = [sentinel_to_null(c, SENTINEL_DAYS).alias(c) if c in PREVIOUS_SENTINEL_COLUMNS
                else F.col(f"`{c}`") for c in prev.columns]
     return prev.select(*cleaned, guarded_divide("AMT_APPLICATION", "AMT_CREDIT").alias("APP_CREDIT_PERC"))
 

@@ -94,18 +94,23 @@ def missing_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return pf.missing_report(apps, [c for c in test.columns], KEY)
 
 
-def fill_rate_select(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
-    df = _train(spark, base_dir)
-    return pf.fill_rates(df, [c for c in df.columns if c not in (KEY, TARGET)], threshold)
-
-
-def fill_rate_narrowed(df: DataFrame, threshold: float = 0.8, keep=(KEY, TARGET)) -> DataFrame:
-    """The table cut to the key, the label and the columns filled at least ``threshold``."""
-    rates = pf.fill_rates(df, [c for c in df.columns if c not in keep], threshold)
+def fill_rate_narrowed(df: DataFrame, rates: DataFrame, keep=(KEY, TARGET)) -> DataFrame:
+    """The table cut to the key, the label and the columns marked kept in ``rates``."""
     kept = {r["column_name"] for r in rates.where("kept").collect()}
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c in keep or c in kept])
 
 
+def fill_rate_select(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Fill rate of every applicant column; the table narrowed to the key, the
+    label and the columns filled at least ``threshold`` is stored."""
+    df = _train(spark, base_dir)
+    run = new_run_dir(spark, "fill_rate_select")
+    pf.fill_rates(df, [c for c in df.columns if c not in (KEY, TARGET)], threshold).write.parquet(run + "/rates")
+    rates = spark.read.parquet(run + "/rates")
+    fill_rate_narrowed(df, rates).write.parquet(run + "/narrowed")
+    return rates
+
+
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """z-scores per applicant and feature; the fitted means and deviations are saved."""
     df = _train(spark, base_dir)

@@ -38,3 +38,28 @@ def test_export_round_trip_on_sample(spark, sf001):
 def test_load_raw_tables_keeps_every_row(spark, odd):
     out = feature_jobs.load_raw_tables(spark, odd).collect()
     assert len(out) == 8 and all(r.rows_read == r.rows_written for r in out)
+
+
+def test_extract_csv_missing_tokens_and_infinity(spark, tmp_path):
+    from riskfold.sources.delimited import read_extract_csv
+    from pyspark.sql.types import StructType
+
+    path = tmp_path / "extract.csv"
+    # Made-up rows for the test, with the usual missing-value spellings.
+    path.write_text("SK_ID_CURR,AMT,FLAG,NAME\n1,inf,3,a\n2,NA,,N/A\n3,-Infinity,#N/A,b\n4, 2.5 ,4,\n")
+    schema = StructType.fromDDL("SK_ID_CURR bigint, AMT double, FLAG bigint, NAME string, EXTRA double")
+    rows = sorted(map(tuple, read_extract_csv(spark, str(path), schema, key="SK_ID_CURR").collect()))
+    assert rows == [(1, INF, 3, "a", None), (2, None, None, None, None), (3, -INF, None, "b", None), (4, 2.5, 4, None, None)]
+    with pytest.raises(ValueError, match="ID"):
+        read_extract_csv(spark, str(path), schema, key="ID")
+
+
+def test_request_bodies_validate(spark):
+    from riskfold.operators.requests import SCORING_FIELDS, request_bodies, validate
+
+    cols = ", ".join(f"{n} {k}" for n, k, _ in SCORING_FIELDS[:40])
+    row = tuple([None] * 40)
+    df = spark.createDataFrame([(7, *row)], "SK_ID_CURR long, " + cols)
+    bodies = request_bodies(df).withColumnRenamed("SK_ID_CURR", "request_id")
+    out = validate(bodies).first()
+    assert out.valid and out.record.Taux_Paiement == 0.0 and out.record.Revenu_Par_Personne == 0.0
