@@ -42,9 +42,18 @@ def positive_part(x) -> Column:
     return F.when(x > 0, x).otherwise(F.lit(0).cast("double")).cast("double")
 
 
+def zero_filled_sql(name: str) -> str:
+    """SQL for column ``name`` as a double with null, NaN and ±inf set to 0."""
+    d = f"CAST(`{name.strip('`')}` AS DOUBLE)"
+    return f"coalesce(CASE WHEN isnan({d}) OR abs({d}) = double('inf') THEN 0D ELSE {d} END, 0D)"
+
+
 def zero_filled(x) -> Column:
-    """Null, NaN and ±inf to 0, as a double."""
-    x = _c(x).cast("double")
+    """Null, NaN and ±inf to 0, as a double.  A column name is turned into one
+    SQL expression, which keeps plans over hundreds of columns cheap to build."""
+    if isinstance(x, str):
+        return F.expr(zero_filled_sql(x))
+    x = x.cast("double")
     return F.when(x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(INF)), F.lit(0.0)).otherwise(x)
 
 

@@ -227,9 +227,15 @@ def missing_report(df: DataFrame, cols: Sequence[str], key: str = "SK_ID_CURR")
 
 def fill_rates(df: DataFrame, cols: Sequence[str], threshold: float = 0.8) -> DataFrame:
     """Filled rows, all rows and fill rate per column; kept when the rate is
-    at least ``threshold``.  An infinite value counts as filled."""
-    row = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(f"`{c}`")).alias(c) for c in cols])
-    return row.unpivot(["__rows"], list(cols), "column_name", "filled").select(
-        "column_name", F.col("filled").cast("bigint").alias("filled"), F.col("__rows").alias("rows"),
-        (F.col("filled") / F.col("__rows")).alias("fill_rate"),
-        ((F.col("filled") / F.col("__rows")) >= F.lit(threshold)).alias("kept"))
+    at least ``threshold``.  An infinite value counts as filled.
+
+    One aggregation counts every column; its single result row (one count
+    per column) becomes the per-column table.
+    """
+    aggs = [F.expr(f"count(`{c}`)").alias(f"c{i}") for i, c in enumerate(cols)]
+    row = df.agg(F.count(F.lit(1)).alias("n"), *aggs).collect()[0]
+    n = row["n"]
+    rows = [(c, row[f"c{i}"], n, (row[f"c{i}"] / n) if n else None,
+             bool(n) and row[f"c{i}"] / n >= threshold) for i, c in enumerate(cols)]
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, filled bigint, rows bigint, fill_rate double, kept boolean")
