@@ -88,7 +88,9 @@ def start_scoring(requests: DataFrame, ens: tr.Ensemble, results_path: str, quar
 
 def hourly_summary(scored: DataFrame) -> DataFrame:
     """Requests, rejections, predicted defaults and mean probability per hour sent."""
-    return scored.groupBy(F.date_trunc("hour", "sent_at").alias("hour")).agg(
+    # Whole UTC hours from epoch seconds, whatever the session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("sent_at") / 3600) * 3600)
+    return scored.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(~F.col("valid")).alias("rejected"),
         F.count_if(F.col("valid") & (F.col("prediction") == 1)).alias("predicted_default"),
