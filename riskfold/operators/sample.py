@@ -15,6 +15,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskfold.operators.aggregate import first_per_key
+
 BUCKET_BITS = 16
 
 
@@ -34,8 +36,12 @@ def class_quotas(counts: dict, fraction: float) -> dict:
 
 def stratified_sample(df: DataFrame, key: str, label: str, fraction: float = 0.1,
                       seed: int = 42) -> DataFrame:
-    """Seeded sample of ``fraction`` of the labelled rows with exact class sizes."""
-    labelled = df.where(F.col(label).isNotNull()).select(key, label)
+    """Seeded sample of ``fraction`` of the labelled rows with exact class sizes.
+
+    Repeated keys are reduced to one row first, so no key is drawn twice and
+    every hash bucket holds distinct keys.
+    """
+    labelled = first_per_key(df.where(F.col(label).isNotNull()).select(key, label), [key])
     ranked = (labelled.withColumn("h", F.xxhash64(F.lit(seed), F.col(key)))
               .withColumn("bucket", F.shiftrightunsigned(F.col("h"), 64 - BUCKET_BITS)))
     per_bucket = ranked.groupBy(label, "bucket").agg(F.count(F.lit(1)).alias("c")).collect()
