@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from riskfold.functions.expressions import nan_to_null
 
 Spec = Sequence[tuple[str, Sequence[str]]]
 

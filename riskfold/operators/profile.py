@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions.expressions import INF, clamp_bin
-from riskfold.operators.aggregate import numeric_columns, string_columns
+from riskfold.operators.aggregate import numeric_columns
 from riskfold.operators.quantiles import exact_quantiles
 
 BINS = 30

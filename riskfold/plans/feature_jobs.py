@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskfold.operators.aggregate import to_long
 from riskfold.operators.encode import fit_flag_codes, fit_vocabulary, vocabulary_levels
 from riskfold.plans import features as fx
 from riskfold.session import new_run_dir
@@ -54,17 +55,17 @@ def bureau_balance_status_shares(spark: SparkSession, base_dir: str) -> DataFram
 
 def bureau_features(spark: SparkSession, base_dir: str) -> DataFrame:
     wide = fx.bureau_features_wide(_t(spark, base_dir, "bureau"), _t(spark, base_dir, "bureau_balance"))
-    return fx.to_long(wide, [fx.KEY], fx.bureau_feature_names())
+    return to_long(wide, [fx.KEY], fx.bureau_feature_names())
 
 
 def previous_features(spark: SparkSession, base_dir: str) -> DataFrame:
     wide = fx.previous_features_wide(_t(spark, base_dir, "previous_application"))
-    return fx.to_long(wide, [fx.KEY], fx.previous_feature_names())
+    return to_long(wide, [fx.KEY], fx.previous_feature_names())
 
 
 def card_features(spark: SparkSession, base_dir: str) -> DataFrame:
     cards = _t(spark, base_dir, "credit_card_balance")
-    return fx.to_long(fx.card_features_wide(cards), [fx.KEY], fx.card_feature_names(cards))
+    return to_long(fx.card_features_wide(cards), [fx.KEY], fx.card_feature_names(cards))
 
 
 def card_status_indicator_stats(spark: SparkSession, base_dir: str) -> DataFrame:

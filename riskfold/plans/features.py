@@ -23,7 +23,6 @@ from riskfold.operators.aggregate import (
     spec_columns,
     stat_expr,
     string_columns,
-    to_long,
 )
 from riskfold.operators.encode import MAX_LEVELS, apply_flag_codes, level_match
 
@@ -349,4 +348,3 @@ def history_coverage(apps: DataFrame, histories: dict[str, DataFrame]) -> DataFr
     return out
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["to_long"]

@@ -8,7 +8,6 @@ column is rejected with an error that names it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _APPLICATION_COLUMNS = """

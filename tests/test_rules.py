@@ -109,3 +109,10 @@ def test_vocabulary_has_null_level_last(spark):
     df = spark.createDataFrame([("x",), ("y",), (None,)], "s string")
     rows = fit_vocabulary(spark, {"t": df}).orderBy("position").collect()
     assert [(r.level, r.position, r.feature_name) for r in rows] == [("x", 1, "s_x"), ("y", 2, "s_y"), (None, 3, "s_nan")]
+
+
+def test_clean_column_names(spark):
+    from riskfold.operators.encode import clean_column_names
+
+    df = spark.createDataFrame([(1, 2, 3)], "`a b` int, `A-B` int, `c:d` int")
+    assert clean_column_names(df).columns == ["ab", "AB_2", "cd"]
