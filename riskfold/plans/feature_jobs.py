@@ -11,6 +11,7 @@ from riskfold.operators.encode import fit_flag_codes, fit_vocabulary, vocabulary
 from riskfold.plans import features as fx
 from riskfold.session import new_run_dir
 from riskfold.sources.delimited import read_delimited, write_delimited
+from riskfold.sources.tables import declared_columns
 from riskfold.sources.tables import load_raw_tables as _load_raw
 from riskfold.sources.tables import read_table
 
@@ -347,3 +348,70 @@ SELECT SK_ID_CURR, level, 'CC_NAME_CONTRACT_STATUS_' || coalesce(level, 'nan') A
        CASE WHEN n > 1 THEN k * (n - k) / (n * (n - 1.0)) END AS "VAR"
 FROM k
 """
+
+
+def _duck_stat(col: str, stat: str, pred: str | None = None) -> str:
+    """One statistic in DuckDB SQL with the job's rules for empty and undefined values."""
+    flt = f" FILTER (WHERE {pred})" if pred else ""
+    x = f"{col}::DOUBLE"
+    e = {
+        "MIN": f"min({x}){flt}",
+        "MAX": f"max({x}){flt}",
+        "MEAN": f"avg({x}){flt}",
+        "SUM": f"coalesce(sum({x}){flt}, 0)",
+        "VAR": f"var_samp({x}){flt}",
+    }[stat]
+    e = f"CASE WHEN isnan({e}) THEN NULL ELSE {e} END"
+    if pred:
+        e = f"CASE WHEN count(*) FILTER (WHERE {pred}) > 0 THEN {e} END"
+    return e
+
+
+def _duck_segmented(spec, prefix: str, segments) -> list[str]:
+    cols = [f"{_duck_stat(c, s)} AS {prefix}{c}_{s}" for c, ss in spec for s in ss]
+    for seg_prefix, col, value in segments:
+        cols += [f"{_duck_stat(c, s, f'{col} = ' + repr(value))} AS {seg_prefix}{c}_{s}"
+                 for c, ss in spec for s in ss]
+    return cols
+
+
+BUREAU_FEATURES_SQL = f"""
+WITH bb AS (SELECT SK_ID_BUREAU, min(MONTHS_BALANCE) AS MONTHS_BALANCE_MIN,
+                   max(MONTHS_BALANCE) AS MONTHS_BALANCE_MAX, count(*) AS MONTHS_BALANCE_SIZE
+            FROM bureau_balance GROUP BY SK_ID_BUREAU),
+loans AS (SELECT b.*, bb.MONTHS_BALANCE_MIN, bb.MONTHS_BALANCE_MAX, bb.MONTHS_BALANCE_SIZE
+          FROM bureau b LEFT JOIN bb USING (SK_ID_BUREAU)),
+w AS (SELECT SK_ID_CURR, {', '.join(_duck_segmented(fx.BUREAU_SPEC, 'BURO_', fx.BUREAU_SEGMENTS))}
+      FROM loans GROUP BY SK_ID_CURR)
+FROM w UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (SK_ID_CURR))))
+"""
+
+PREVIOUS_FEATURES_SQL = f"""
+WITH p AS (SELECT *, CASE WHEN AMT_CREDIT = 0 THEN
+                         CASE WHEN AMT_APPLICATION > 0 THEN 'inf'::DOUBLE WHEN AMT_APPLICATION < 0 THEN '-inf'::DOUBLE END
+                         ELSE AMT_APPLICATION / AMT_CREDIT END AS APP_CREDIT_PERC
+           FROM previous_application),
+w AS (SELECT SK_ID_CURR, {', '.join(_duck_segmented(fx.PREVIOUS_SPEC, 'PREV_', fx.PREVIOUS_SEGMENTS))}
+      FROM p GROUP BY SK_ID_CURR)
+FROM w UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (SK_ID_CURR))))
+"""
+
+# Numeric statement columns of the card table, other than its two keys.
+_CARD_NUMERIC = [c for c, t in declared_columns("credit_card_balance")
+                 if t in ("BIGINT", "DOUBLE") and c not in fx.CARD_KEYS]
+
+CARD_FEATURES_SQL = f"""
+WITH w AS (SELECT SK_ID_CURR,
+           {', '.join(f'{_duck_stat(c, s)} AS CC_{c}_{s}' for c in _CARD_NUMERIC for s in ('MIN', 'MAX', 'MEAN', 'SUM', 'VAR'))},
+           count(*)::DOUBLE AS CC_COUNT
+           FROM credit_card_balance GROUP BY SK_ID_CURR)
+FROM w UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (SK_ID_CURR))))
+"""
+
+HISTORY_CATEGORY_SHARES_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS source, SK_ID_CURR, '{c}' AS column_name, {c} AS level, "
+    f"'{prefix}{c}_' || coalesce({c}, 'nan') || '_MEAN' AS feature_name, "
+    f"count(*) / sum(count(*)) OVER (PARTITION BY SK_ID_CURR) AS share "
+    f"FROM {table} GROUP BY SK_ID_CURR, {c}"
+    for table, prefix in fx.HISTORY_SHARE_SOURCES
+    for c, t in declared_columns(table) if t == "STRING")
