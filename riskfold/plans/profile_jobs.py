@@ -189,3 +189,52 @@ SELECT r.SK_ID_CURR,
             WHEN r.SK_ID_CURR IN (SELECT SK_ID_CURR FROM application_test) THEN 'test' END AS found_in
 FROM (SELECT DISTINCT SK_ID_CURR FROM scoring_requests WHERE SK_ID_CURR IS NOT NULL) r
 """
+
+BINARY_FEATURES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c})::BIGINT AS distinct_values, "
+    f"count(DISTINCT {c}) = 2 AS is_binary FROM application_train"
+    for c, _ in declared_columns("application_train") if c not in (KEY, TARGET))
+
+CLASS_FREQUENCIES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, TARGET, coalesce({c}, 0)::DOUBLE AS value, "
+    f"count(*) / sum(count(*)) OVER (PARTITION BY TARGET) AS share "
+    f"FROM application_train WHERE TARGET IS NOT NULL "
+    f"AND (SELECT count(DISTINCT {c}) FROM application_train) = 2 GROUP BY TARGET, coalesce({c}, 0)"
+    for c in _numeric_application_columns())
+
+RADAR_PROFILE_SQL = " UNION ALL ".join(f"""
+SELECT t.SK_ID_CURR, '{a}' AS axis,
+       CASE WHEN r.lo = r.hi THEN CASE WHEN t.{a} IS NOT NULL THEN 0.0 END
+            ELSE (t.{a} - r.lo) / (r.hi - r.lo) END AS scaled_value,
+       (SELECT avg(CASE WHEN r2.lo = r2.hi THEN 0.0 ELSE (u.{a} - r2.lo) / (r2.hi - r2.lo) END)
+        FROM application_train u,
+             (SELECT min({a})::DOUBLE AS lo, max({a})::DOUBLE AS hi FROM application_train) r2
+        WHERE u.{a} IS NOT NULL) AS population_mean
+FROM application_train t,
+     (SELECT min({a})::DOUBLE AS lo, max({a})::DOUBLE AS hi FROM application_train) r""" for a in RADAR_AXES)
+
+STANDARDIZE_FEATURES_SQL = " UNION ALL ".join(f"""
+SELECT SK_ID_CURR, '{c}' AS feature,
+       CASE WHEN s.sd = 0 THEN 0.0 ELSE (z.v - s.m) / s.sd END AS z
+FROM (SELECT SK_ID_CURR, CASE WHEN {c} IS NULL OR isinf({c}::DOUBLE) THEN 0.0 ELSE {c}::DOUBLE END AS v
+      FROM application_train) z,
+     (SELECT avg(v) AS m, stddev_pop(v) AS sd
+      FROM (SELECT CASE WHEN {c} IS NULL OR isinf({c}::DOUBLE) THEN 0.0 ELSE {c}::DOUBLE END AS v
+            FROM application_train)) s""" for c in _numeric_application_columns())
+
+BIVARIATE_PROFILE_SQL = """
+WITH r AS (
+  SELECT CASE WHEN min(AMT_CREDIT) = max(AMT_CREDIT) THEN min(AMT_CREDIT) - 0.5 ELSE min(AMT_CREDIT) END AS xlo,
+         CASE WHEN min(AMT_CREDIT) = max(AMT_CREDIT) THEN max(AMT_CREDIT) + 0.5 ELSE max(AMT_CREDIT) END AS xhi
+  FROM application_train WHERE isfinite(AMT_CREDIT)),
+s AS (
+  SELECT CASE WHEN min(AMT_ANNUITY) = max(AMT_ANNUITY) THEN min(AMT_ANNUITY) - 0.5 ELSE min(AMT_ANNUITY) END AS ylo,
+         CASE WHEN min(AMT_ANNUITY) = max(AMT_ANNUITY) THEN max(AMT_ANNUITY) + 0.5 ELSE max(AMT_ANNUITY) END AS yhi
+  FROM application_train WHERE isfinite(AMT_ANNUITY))
+SELECT least(floor((AMT_CREDIT - xlo) / ((xhi - xlo) / 30)), 29)::INT AS x_bin,
+       least(floor((AMT_ANNUITY - ylo) / ((yhi - ylo) / 30)), 29)::INT AS y_bin,
+       count(*)::BIGINT AS rows, avg(TARGET::DOUBLE) AS mean_colour
+FROM application_train, r, s
+WHERE isfinite(AMT_CREDIT) AND isfinite(AMT_ANNUITY)
+GROUP BY 1, 2
+"""
