@@ -415,3 +415,18 @@ HISTORY_CATEGORY_SHARES_SQL = " UNION ALL ".join(
     f"FROM {table} GROUP BY SK_ID_CURR, {c}"
     for table, prefix in fx.HISTORY_SHARE_SOURCES
     for c, t in declared_columns(table) if t == "STRING")
+
+FACTORIZE_FLAGS_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS column_name, v AS level, (row_number() OVER (ORDER BY first_id) - 1)::INT AS code
+FROM (SELECT {c} AS v, min(SK_ID_CURR) AS first_id
+      FROM (SELECT SK_ID_CURR, {c} FROM application_train UNION ALL SELECT SK_ID_CURR, {c} FROM application_test)
+      WHERE {c} IS NOT NULL GROUP BY {c})
+UNION ALL SELECT '{c}', NULL, -1""" for c in fx.FLAG_COLUMNS)
+
+# The text round trip must give back exactly the applicant features.
+EXPORT_FEATURES_CSV_SQL = APPLICATION_FEATURES_SQL
+
+LOAD_RAW_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS rows_read, count(*)::BIGINT AS rows_written FROM {t}"
+    for t in ("application_train", "application_test", "bureau", "bureau_balance", "previous_application",
+              "pos_cash_balance", "installments_payments", "credit_card_balance"))

@@ -238,3 +238,15 @@ FROM application_train, r, s
 WHERE isfinite(AMT_CREDIT) AND isfinite(AMT_ANNUITY)
 GROUP BY 1, 2
 """
+
+CLASS_BOX_STATS_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+  WITH v AS (SELECT TARGET, {c}::DOUBLE AS x FROM application_train WHERE TARGET IS NOT NULL AND {c} IS NOT NULL),
+  q AS (SELECT TARGET, count(*)::BIGINT AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+               quantile_cont(x, 0.75) AS q3 FROM v GROUP BY TARGET)
+  SELECT '{c}' AS feature, q.TARGET, q.n, q.q1, q.median, q.q3,
+         least(q.q1, min(v.x) FILTER (WHERE v.x >= q.q1 - 1.5 * (q.q3 - q.q1))) AS lower_whisker,
+         greatest(q.q3, max(v.x) FILTER (WHERE v.x <= q.q3 + 1.5 * (q.q3 - q.q1))) AS upper_whisker
+  FROM q JOIN v USING (TARGET)
+  WHERE (SELECT count(DISTINCT {c}) FROM application_train) <> 2
+  GROUP BY q.TARGET, q.n, q.q1, q.median, q.q3)""" for c in _numeric_application_columns())
