@@ -144,10 +144,14 @@ def assemble_feature_table(spark: SparkSession, apps: DataFrame, tables: dict[st
 
 
 def write_feature_table(spark: SparkSession, apps: DataFrame, tables: dict[str, DataFrame],
-                        job: str) -> DataFrame:
-    """Fit encodings, build the feature table and store it with its encodings."""
+                        job: str, vocabulary_apps: DataFrame | None = None) -> DataFrame:
+    """Fit encodings, build the feature table and store it with its encodings.
+
+    Application levels are fitted on ``vocabulary_apps`` (the labelled
+    applicant table) when given, so new applicants never add columns.
+    """
     run = new_run_dir(spark, job)
-    vocab_src = {"application_train": apps.where(F.col("TARGET").isNotNull()) if "TARGET" in apps.columns else apps}
+    vocab_src = {"application_train": vocabulary_apps if vocabulary_apps is not None else apps}
     vocab_src.update({n: tables[n] for n in VOCABULARY_TABLES if n != "application_train"})
     fit_one_hot_vocabulary(spark, vocab_src).write.parquet(run + "/vocabulary")
     fit_flag_codes(apps, fx.FLAG_COLUMNS, fx.KEY).write.parquet(run + "/flag_codes")
@@ -163,9 +167,10 @@ HISTORY_TABLES = ["bureau", "bureau_balance", "previous_application", "pos_cash_
 
 def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fold applicants and their five credit histories into one stored wide table."""
-    apps = fx.applicants(_t(spark, base_dir, "application_train"), _t(spark, base_dir, "application_test"))
+    train = _t(spark, base_dir, "application_train")
+    apps = fx.applicants(train, _t(spark, base_dir, "application_test"))
     tables = {n: _t(spark, base_dir, n) for n in HISTORY_TABLES}
-    return write_feature_table(spark, apps, tables, "build_feature_table")
+    return write_feature_table(spark, apps, tables, "build_feature_table", train)
 
 
 # Order that defines the "first" rows of each extract for a capped debug run.
