@@ -198,7 +198,7 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = BINS) -> DataFrame
     binned = df.select(F.explode(F.array(*entries)).alias("s")).select("s.*").where(F.col("bin").isNotNull())
     counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
     frame = spark.createDataFrame(
-        [(c, i, lo + i * (hi - lo) / bins, lo + (i + 1) * (hi - lo) / bins)
+        [(c, i, lo + i * ((hi - lo) / bins), lo + (i + 1) * ((hi - lo) / bins))
          for c, (lo, hi) in ranges.items() for i in range(bins)],
         "column_name string, bin int, lower double, upper double")
     return (frame.join(counts, ["column_name", "bin"], "left")

@@ -178,8 +178,8 @@ SELECT * FROM (
              FROM application_train WHERE isfinite({c}::DOUBLE)),
   b AS (SELECT least(floor(({c} - r.lo) / ((r.hi - r.lo) / 30)), 29)::INT AS bin, count(*) AS n
         FROM application_train, r WHERE isfinite({c}::DOUBLE) GROUP BY 1)
-  SELECT '{c}' AS column_name, g.bin::INT AS bin, r.lo + g.bin * (r.hi - r.lo) / 30 AS lower,
-         r.lo + (g.bin + 1) * (r.hi - r.lo) / 30 AS upper, coalesce(b.n, 0)::BIGINT AS count
+  SELECT '{c}' AS column_name, g.bin::INT AS bin, r.lo + g.bin * ((r.hi - r.lo) / 30) AS lower,
+         r.lo + (g.bin + 1) * ((r.hi - r.lo) / 30) AS upper, coalesce(b.n, 0)::BIGINT AS count
   FROM r, (SELECT range AS bin FROM range(30)) g LEFT JOIN b ON b.bin = g.bin
   WHERE r.lo IS NOT NULL)""" for c in _numeric_application_columns())
 
