@@ -28,52 +28,74 @@ def flag_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def application_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per applicant of both tables: flag codes, employment days with the "not employed" sentinel
+    cleared, and five affordability ratios."""
     apps = fx.applicants(_t(spark, base_dir, "application_train"), _t(spark, base_dir, "application_test"))
     return fx.application_features(apps, fit_flag_codes(apps, fx.FLAG_COLUMNS, fx.KEY))
 
 
 def installment_payment_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per payment row: paid share, unpaid amount, and days paid late or early (0 when not positive
+    or unknown)."""
     d = fx.installment_payment_deltas(_t(spark, base_dir, "installments_payments"))
     return d.select("SK_ID_CURR", "SK_ID_PREV", "NUM_INSTALMENT_NUMBER",
                     "PAYMENT_PERC", "PAYMENT_DIFF", "DPD", "DBD")
 
 
 def installment_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per applicant: lateness, shortfall and paid-share statistics over instalment payments,
+    distinct schedule versions and the row count."""
     return fx.installment_features(_t(spark, base_dir, "installments_payments"))
 
 
 def pos_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per applicant: largest and mean months, overdue days and row counts of point-of-sale and
+    cash loan snapshots."""
     return fx.pos_features(_t(spark, base_dir, "pos_cash_balance"))
 
 
 def bureau_balance_per_loan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per external loan: earliest and latest reported month and the number of monthly status rows.
+    """
     return fx.bureau_balance_per_loan(_t(spark, base_dir, "bureau_balance"))
 
 
 def bureau_balance_status_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per applicant and status level: the unweighted mean over their external loans of each loan's
+    share of months in that status."""
     return fx.bureau_balance_status_shares(_t(spark, base_dir, "bureau"), _t(spark, base_dir, "bureau_balance"))
 
 
 def bureau_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per applicant: 27 statistics of external loans for all, active and closed loans, one row per
+    statistic."""
     wide = fx.bureau_features_wide(_t(spark, base_dir, "bureau"), _t(spark, base_dir, "bureau_balance"))
     return to_long(wide, [fx.KEY], fx.bureau_feature_names())
 
 
 def previous_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per applicant: 30 statistics of earlier applications for all, approved and refused ones, one
+    row per statistic."""
     wide = fx.previous_features_wide(_t(spark, base_dir, "previous_application"))
     return to_long(wide, [fx.KEY], fx.previous_feature_names())
 
 
 def card_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per applicant: five statistics of every numeric card statement column and the statement
+    count, one row per statistic."""
     cards = _t(spark, base_dir, "credit_card_balance")
     return to_long(fx.card_features_wide(cards), [fx.KEY], fx.card_feature_names(cards))
 
 
 def card_status_indicator_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per applicant and card contract status level: the five statistics of the 0/1 status
+    indicator."""
     return fx.card_status_indicator_stats(_t(spark, base_dir, "credit_card_balance"))
 
 
 def history_category_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per applicant: the share of their bureau, previous-application and POS rows in each category
+    level."""
     parts = [fx.category_shares_long(_t(spark, base_dir, name), name, prefix)
              for name, prefix in fx.HISTORY_SHARE_SOURCES]
     out = parts[0]
@@ -83,6 +105,8 @@ def history_category_shares(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per applicant: rows in each history table, null when none, as the feature table's left joins
+    see them."""
     apps = fx.applicants(_t(spark, base_dir, "application_train"), _t(spark, base_dir, "application_test"))
     histories = {
         "bureau_rows": _t(spark, base_dir, "bureau"),
@@ -111,6 +135,7 @@ def factorize_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_one_hot_vocabulary(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Vocabulary of every one-hot encoded string column of the given tables."""
     return fit_vocabulary(spark, tables, exclude=NOT_ONE_HOT)
 
 

@@ -96,6 +96,7 @@ PREVIOUS_SEGMENTS = [("APPROVED_", "NAME_CONTRACT_STATUS", "Approved"),
 
 
 def spec_names(spec, prefix: str) -> list[str]:
+    """Output names of a statistics spec."""
     return [f"{prefix}{c}_{s}" for c, ss in spec for s in ss]
 
 
@@ -155,6 +156,7 @@ def bureau_loans(bureau: DataFrame, bb: DataFrame, levels: dict | None = None) -
 
 
 def segmented_columns(loans: DataFrame, spec, prefix: str, segments) -> list:
+    """Statistics of a spec over all rows and over each segment, in one aggregation."""
     cols = spec_columns(loans, spec, prefix)
     for seg_prefix, col, value in segments:
         cols += spec_columns(loans, spec, seg_prefix, f"`{col}` = {sql_string(value)}")
@@ -174,6 +176,8 @@ def share_columns(df: DataFrame, levels: dict, prefix: str, suffix: str = "_MEAN
 
 def bureau_features_wide(bureau: DataFrame, bb: DataFrame, bureau_levels: dict | None = None,
                          balance_levels: dict | None = None) -> DataFrame:
+    """Per applicant: bureau statistics for all, active and closed loans, plus category and status
+    shares given vocabularies."""
     loans = bureau_loans(bureau, bb, balance_levels)
     extra = share_columns(loans, bureau_levels or {}, "BURO_")
     for c, pairs in (balance_levels or {}).items():
@@ -182,6 +186,7 @@ def bureau_features_wide(bureau: DataFrame, bb: DataFrame, bureau_levels: dict |
 
 
 def bureau_feature_names() -> list[str]:
+    """Names of the 81 bureau statistics."""
     names = spec_names(BUREAU_SPEC, "BURO_")
     for p, _, _ in BUREAU_SEGMENTS:
         names += spec_names(BUREAU_SPEC, p)
@@ -215,18 +220,23 @@ def bureau_balance_status_shares(bureau: DataFrame, bb: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- previous
 
 def previous_prepared(prev: DataFrame) -> DataFrame:
+    """Previous applications with day sentinels cleared and the application-to-credit ratio added.
+    """
     cleaned = [sentinel_to_null(c, SENTINEL_DAYS).alias(c) if c in PREVIOUS_SENTINEL_COLUMNS
                else F.col(f"`{c}`") for c in prev.columns]
     return prev.select(*cleaned, guarded_divide("AMT_APPLICATION", "AMT_CREDIT").alias("APP_CREDIT_PERC"))
 
 
 def previous_features_wide(prev: DataFrame, levels: dict | None = None) -> DataFrame:
+    """Per applicant: previous-application statistics for all, approved and refused ones, plus
+    category shares given a vocabulary."""
     p = previous_prepared(prev)
     extra = share_columns(p, levels or {}, "PREV_")
     return p.groupBy(KEY).agg(*segmented_columns(p, PREVIOUS_SPEC, "PREV_", PREVIOUS_SEGMENTS), *extra)
 
 
 def previous_feature_names() -> list[str]:
+    """Names of the 90 previous-application statistics."""
     names = spec_names(PREVIOUS_SPEC, "PREV_")
     for p, _, _ in PREVIOUS_SEGMENTS:
         names += spec_names(PREVIOUS_SPEC, p)
@@ -236,6 +246,8 @@ def previous_feature_names() -> list[str]:
 # -------------------------------------------------------------------- POS
 
 def pos_features(pos: DataFrame, levels: dict | None = None) -> DataFrame:
+    """Per applicant: POS snapshot statistics, category shares given a vocabulary, and the row
+    count."""
     extra = share_columns(pos, levels or {}, "POS_")
     return multi_agg(pos, KEY, POS_SPEC, "POS_", [*extra, F.count(F.lit(1)).alias("POS_COUNT")])
 
@@ -266,6 +278,7 @@ CARD_KEYS = ["SK_ID_CURR", "SK_ID_PREV"]
 
 
 def card_numeric_columns(cards: DataFrame) -> list[str]:
+    """Numeric statement columns other than the two keys."""
     return numeric_columns(cards, exclude=CARD_KEYS)
 
 
@@ -289,6 +302,7 @@ def card_features_wide(cards: DataFrame, levels: dict | None = None) -> DataFram
 
 
 def card_feature_names(cards: DataFrame) -> list[str]:
+    """Names of the card statistics and the statement count."""
     return [f"CC_{c}_{s}" for c in card_numeric_columns(cards) for s in STATS] + ["CC_COUNT"]
 
 

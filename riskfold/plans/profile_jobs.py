@@ -31,6 +31,7 @@ def feature_columns(df: DataFrame) -> list[str]:
 
 
 def binary_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct non-null values of every applicant column and whether there are exactly two."""
     df = _train(spark, base_dir)
     cols = [c for c in df.columns if c not in (KEY, TARGET)]
     return pf.distinct_counts(df, cols)
@@ -43,52 +44,69 @@ def _split_binary(df):
 
 
 def class_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each value within each label class, for the binary numeric applicant columns (nulls
+    as 0)."""
     df = _train(spark, base_dir)
     binary, _ = _split_binary(df)
     return pf.class_frequencies(df, binary, TARGET)
 
 
 def class_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact quartiles and box-plot whiskers per label class, for the non-binary numeric applicant
+    columns."""
     df = _train(spark, base_dir)
     _, other = _split_binary(df)
     return pf.class_box_stats(df, other, TARGET)
 
 
 def approx_class_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate per-class quartiles of the non-binary numeric applicant columns, for populations
+    too large to sort."""
     df = _train(spark, base_dir)
     _, other = _split_binary(df)
     return pf.approx_class_box_stats(df, other, TARGET)
 
 
 def class_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-null count and mean of every numeric applicant column within each label class."""
     df = _train(spark, base_dir)
     return pf.class_means(df, feature_columns(df), TARGET)
 
 
 def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled applicants per class and the weight that balances the minority class."""
     return pf.class_weights(_train(spark, base_dir), TARGET)
 
 
 def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequency and rank of every level of every string applicant column."""
     df = _train(spark, base_dir)
     return pf.value_counts(df, string_columns(df))
 
 
 def histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of every numeric applicant column in 30 equal-width bins between its finite minimum
+    and maximum."""
     df = _train(spark, base_dir)
     return pf.histogram(df, feature_columns(df))
 
 
 def bivariate_profile(spark: SparkSession, base_dir: str, x: str = "AMT_CREDIT",
                       y: str = "AMT_ANNUITY", colour: str = TARGET) -> DataFrame:
+    """Two applicant columns binned on a 30 x 30 grid with the count and mean of a third per cell.
+    """
     return pf.bivariate_profile(_train(spark, base_dir), x, y, colour)
 
 
 def radar_profile(spark: SparkSession, base_dir: str, axes=None) -> DataFrame:
+    """Each labelled applicant's min-max scaled values on the chosen axes beside the scaled
+    population mean."""
     return pf.radar_profile(_train(spark, base_dir), axes or RADAR_AXES, KEY)
 
 
 def missing_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per applicant of both tables: whether any application field is missing and which, in column
+    order."""
     test = read_table(spark, base_dir, "application_test")
     apps = applicants(_train(spark, base_dir), test)
     return pf.missing_report(apps, [c for c in test.columns], KEY)
@@ -124,6 +142,7 @@ def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stratified_sample(spark: SparkSession, base_dir: str, fraction: float = 0.1,
                       seed: int = 42) -> DataFrame:
+    """A seeded sample of the labelled applicants with exact, proportion-keeping class sizes."""
     return _stratified(_train(spark, base_dir), KEY, TARGET, fraction, seed)
 
 
