@@ -75,3 +75,75 @@ def test_stream_equals_batch_and_monitor_counts(spark, sf001):
     assert totals[0] == checked.count() == spark.read.parquet(os.path.join(sf001, "scoring_requests.parquet")).select("request_id").distinct().count()
     assert totals[1] == checked.where("not valid").count()
     assert hours.where("rejected > requests").count() == 0
+
+
+def python_rule(kind, raw):
+    """The lenient coercion rules written out in plain Python, as the test's oracle."""
+    if raw is None:
+        return "null"
+    if isinstance(raw, (list, dict)):
+        return None
+    if kind == "double":
+        if isinstance(raw, bool):
+            return None
+        if isinstance(raw, (int, float)):
+            return float(raw)
+        t = raw.strip()
+        low = t.lower()
+        if low in ("inf", "+inf", "infinity", "+infinity"):
+            return float("inf")
+        if low in ("-inf", "-infinity"):
+            return float("-inf")
+        if low in ("nan", "+nan", "-nan"):
+            return float("nan")
+        import re
+        return float(t) if re.fullmatch(r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)", t) else None
+    if kind == "bigint":
+        if isinstance(raw, bool):
+            return None
+        if isinstance(raw, int):
+            return raw
+        if isinstance(raw, float):
+            return int(raw) if raw.is_integer() else None
+        import re
+        t = raw.strip()
+        return int(t.split(".")[0]) if re.fullmatch(r"[+-]?\d+(\.0*)?", t) else None
+    if isinstance(raw, bool):
+        return raw
+    if isinstance(raw, int):
+        return {0: False, 1: True}.get(raw)
+    if isinstance(raw, str):
+        low = raw.lower()
+        if low in ("true", "t", "y", "yes", "on", "1"):
+            return True
+        if low in ("false", "f", "n", "no", "off", "0"):
+            return False
+    return None
+
+
+def test_coercion_matches_the_written_rules(spark):
+    # Made-up field values covering the accepted and rejected spellings.
+    doubles = ["1.5", " 2", "1.", ".5", "+3", "-4e2", "1E-3", "inf", "-Infinity", "NaN", "abc", "", " ",
+               "1,5", "0x10", "1.5d", 7, -2.25, None, [1.0]]
+    ints = ["12", " -3 ", "+4", "5.0", "5.", "5.5", "1e3", "abc", 6, 7.0, 7.5, None, True]
+    bools = ["yes", "YES", "y", "on", "1", "0", "off", "no", "N", "oui", "true ", 1, 0, 2, True, False, None]
+    bodies = []
+    ok = base_record()
+    cases = [("Taux_Paiement", "double", v) for v in doubles] + \
+            [("Jours_Depuis_Naissance", "bigint", v) for v in ints] + \
+            [("Statut_Familial_Marie", "boolean", v) for v in bools]
+    for name, _, v in cases:
+        bodies.append(json.dumps({**ok, name: v}))
+    out = check(spark, bodies)
+    for i, (name, kind, v) in enumerate(cases):
+        want = python_rule(kind, v)
+        row = out[i]
+        if want is None or want == "null":
+            assert not row.valid, (name, v, row.errors)
+        else:
+            assert row.valid, (name, v, row.errors)
+            got = getattr(row.record, name)
+            if isinstance(want, float) and math.isnan(want):
+                assert math.isnan(got)
+            else:
+                assert got == want, (name, v, got, want)
