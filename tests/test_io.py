@@ -63,3 +63,11 @@ def test_request_bodies_validate(spark):
     bodies = request_bodies(df).withColumnRenamed("SK_ID_CURR", "request_id")
     out = validate(bodies).first()
     assert out.valid and out.record.Taux_Paiement == 0.0 and out.record.Revenu_Par_Personne == 0.0
+
+
+def test_command_line_knows_every_job():
+    from riskfold.__main__ import JOBS, find_job
+
+    assert len(set(JOBS)) == len(JOBS)
+    for name in JOBS:
+        assert callable(find_job(name))
