@@ -29,6 +29,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from riskfold.operators.aggregate import first_per_key
 
@@ -115,12 +116,84 @@ def sigmoid(x: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
 
+# Above this many nodes a model is evaluated with NumPy per Arrow batch instead
+# of one CASE WHEN expression per tree, whose generated code would grow too large.
+MAX_EXPRESSION_NODES = 4_000
+
+
+def node_count(ens: Ensemble) -> int:
+    return sum(len(t) for t in ens.trees.values())
+
+
+def _flat_trees(ens: Ensemble, index: dict[str, int]) -> list[tuple]:
+    """Per tree: arrays of feature index (-1: go right, -2: leaf), threshold, children, leaf value."""
+    out = []
+    for tid in sorted(ens.trees):
+        tree = ens.trees[tid]
+        ids = sorted(tree)
+        pos = {nid: i for i, nid in enumerate(ids)}
+        feat = np.full(len(ids), -2, dtype=np.int64)
+        thr = np.zeros(len(ids))
+        left = np.zeros(len(ids), dtype=np.int64)
+        right = np.zeros(len(ids), dtype=np.int64)
+        value = np.zeros(len(ids))
+        for nid, n in tree.items():
+            i = pos[nid]
+            if n.left is None:
+                value[i] = float(n.leaf_value or 0.0)
+                continue
+            feat[i] = -1 if n.feature is None or n.threshold is None else index[n.feature]
+            thr[i] = float(n.threshold) if n.threshold is not None else 0.0
+            left[i], right[i] = pos[n.left], pos[n.right]
+        out.append((pos[0], feat, thr, left, right, value))
+    return out
+
+
+def log_odds_batch(x: np.ndarray, flat: list[tuple]) -> np.ndarray:
+    """Sum of reached leaf values for every row of ``x``, all rows walked together."""
+    total = np.zeros(x.shape[0])
+    rows = np.arange(x.shape[0])
+    for root, feat, thr, left, right, value in flat:
+        node = np.full(x.shape[0], root, dtype=np.int64)
+        while True:
+            f = feat[node]
+            inner = f != -2
+            if not inner.any():
+                break
+            xv = np.where(f >= 0, x[rows, np.maximum(f, 0)], np.nan)
+            go_left = inner & (f >= 0) & (xv <= thr[node])
+            node = np.where(inner, np.where(go_left, left[node], right[node]), node)
+        total += value[node]
+    return total
+
+
+def with_log_odds(df: DataFrame, ens: Ensemble, value_of, keep: Sequence[str] | None = None) -> DataFrame:
+    """``keep`` columns (all by default) plus the ensemble's ``log_odds``."""
+    keep = list(df.columns if keep is None else keep)
+    if node_count(ens) <= MAX_EXPRESSION_NODES:
+        return df.select(*[F.col(f"`{c}`") for c in keep], log_odds_expression(ens, value_of).alias("log_odds"))
+    feats = ens.features
+    flat = _flat_trees(ens, {f: i for i, f in enumerate(feats)})
+    cols = [f"__x{i}" for i in range(len(feats))]
+    inputs = df.select(*[F.col(f"`{c}`") for c in keep], *[value_of(f).alias(c) for f, c in zip(feats, cols)])
+    schema = StructType([f for f in inputs.schema.fields if f.name in set(keep)]
+                        + [StructField("log_odds", DoubleType())])
+
+    def run(batches):
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=np.float64, na_value=np.nan) if cols else np.zeros((len(pdf), 0))
+            out = pdf[keep].copy()
+            out["log_odds"] = log_odds_batch(x, flat)
+            yield out
+
+    return inputs.mapInPandas(run, schema)
+
+
 def score(df: DataFrame, ens: Ensemble, keep: Sequence[str], value_of, threshold: float = 0.4,
           strict: bool = False) -> DataFrame:
     """``keep`` columns plus log-odds, probability and the decision at ``threshold``
     (at least the threshold, or strictly above it when ``strict``)."""
-    lo = log_odds_expression(ens, value_of)
-    scored = df.select(*keep, lo.alias("log_odds"))
+    scored = with_log_odds(df, ens, value_of, keep)
     p = sigmoid(F.col("log_odds"))
     decide = (p > F.lit(threshold)) if strict else (p >= F.lit(threshold))
     return scored.select(*keep, "log_odds", p.alias("probability"), decide.cast("int").alias("prediction"))

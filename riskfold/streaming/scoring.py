@@ -63,9 +63,10 @@ def validate_and_score(requests: DataFrame, ens: tr.Ensemble, threshold: float =
     # Model inputs become plain columns first; each tree node then reads a
     # column rather than unpacking the record again.
     inputs = checked.select("*", *[record_value(f).alias(c) for f, c in feats.items()])
-    lo = F.when(F.col("valid"), tr.log_odds_expression(ens, lambda f: F.col(feats[f])))
+    scored = tr.with_log_odds(inputs, ens, lambda f: F.col(feats[f]), checked.columns)
+    lo = F.when(F.col("valid"), F.col("log_odds"))
     p = tr.sigmoid(F.col("log_odds"))
-    return (inputs.withColumn("log_odds", lo).drop(*feats.values()).withColumn("probability", p)
+    return (scored.withColumn("log_odds", lo).withColumn("probability", p)
             .withColumn("prediction", (F.col("probability") >= F.lit(threshold)).cast("int")))
 
 

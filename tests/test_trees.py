@@ -140,3 +140,17 @@ def test_waterfall_ends_at_the_score_and_top_k(spark):
     assert [r.feature for r in two] == ["b", "a"] and math.isclose(two[-1].end, 0.5)
     top = tr.top_attributions(expl, "k", 2).where(F.col("k") == 2).orderBy("rank").collect()
     assert [r.feature for r in top] == ["a", "b"]
+
+
+def test_large_models_score_in_batches_like_expressions(spark, monkeypatch):
+    rng = np.random.default_rng(21)
+    nodes = random_ensemble(rng, n_trees=6, depth=5)
+    ens = tr.load_ensemble(spark.createDataFrame(nodes, NODE_SCHEMA), "r")
+    feats = ens.features
+    xs = rng.normal(size=(50, len(feats)))
+    rows = [(i, *[None if (i + j) % 7 == 0 else float(v) for j, v in enumerate(row)]) for i, row in enumerate(xs)]
+    df = spark.createDataFrame(rows, "k long, " + ", ".join(f"{f} double" for f in feats))
+    by_expression = {r.k: r.log_odds for r in tr.score(df, ens, ["k"], tr.zero_filled_value).collect()}
+    monkeypatch.setattr(tr, "MAX_EXPRESSION_NODES", 0)
+    by_batch = {r.k: (r.log_odds, r.prediction) for r in tr.score(df, ens, ["k"], tr.zero_filled_value).collect()}
+    assert all(math.isclose(by_batch[k][0], v, abs_tol=1e-12) for k, v in by_expression.items())
