@@ -20,7 +20,8 @@ SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(H
 def reference(vals, stat):
     v = pd.Series([x for x in vals if x is not None and not math.isnan(x)], dtype=float)
     if stat == "SUM":
-        s = v.sum() if len(v) else 0.0
+        with np.errstate(invalid="ignore"):
+            s = float(np.sum(v.to_numpy())) if len(v) else 0.0
         return None if math.isnan(s) else s
     if not len(v):
         return None
@@ -29,7 +30,8 @@ def reference(vals, stat):
     if stat == "MAX":
         return v.max()
     if stat == "MEAN":
-        m = v.mean()
+        with np.errstate(invalid="ignore"):
+            m = float(np.mean(v.to_numpy()))
         return None if math.isnan(m) else m
     if len(v) < 2 or np.isinf(v).any():
         return None
