@@ -72,17 +72,17 @@ def balance(cells: DataFrame, size: str, targets: dict[str, dict], most: float =
     place = {name: i for i, name in enumerate(names)}
     want = np.array([float(targets[c][v]) for c, v in names])
     spark, columns = cells.sparkSession, list(targets)
+    for i, c in enumerate(columns):
+        levels = spark.createDataFrame([(v, place[c, v]) for v in targets[c]], f"v{i} {cells.schema[c].dataType.simpleString()}, p{i} int")
+        cells = cells.join(F.broadcast(levels), F.col(c).eqNullSafe(F.col(f"v{i}")))
+    places = [F.col(f"p{i}") for i in range(len(columns))]
+    cells = Workspace(spark, "mixing").store(cells.groupBy(*places).agg(F.sum(size).alias("words")), "levels")
     multiplier, free = np.zeros(len(names)), None
     for _ in range(steps):
-        joined = cells
-        for i, c in enumerate(columns):
-            levels = spark.createDataFrame([(v, float(multiplier[place[c, v]]), place[c, v]) for v in targets[c]],
-                                           f"v{i} {cells.schema[c].dataType.simpleString()}, m{i} double, p{i} int")
-            joined = joined.join(F.broadcast(levels), F.col(c).eqNullSafe(F.col(f"v{i}")))
-        rate = F.lit(most) / (1 + F.exp(-sum((F.col(f"m{i}") for i in range(len(columns))), F.lit(0.0))))
-        places = [F.col(f"p{i}") for i in range(len(columns))]
-        sums = (joined.groupBy(F.array(*places).alias("at"))
-                .agg(F.sum(F.col(size) * rate).alias("taken"), F.sum(F.col(size) * rate * (1 - rate / most)).alias("slope")).collect())
+        tilt = sum((F.element_at(F.lit(multiplier.tolist()), p + 1) for p in places), F.lit(0.0))
+        rate = F.lit(most) / (1 + F.exp(-tilt))
+        sums = (cells.groupBy(F.array(*places).alias("at"))
+                .agg(F.sum(F.col("words") * rate).alias("taken"), F.sum(F.col("words") * rate * (1 - rate / most)).alias("slope")).collect())
         gradient, hessian = -want.copy(), np.zeros((len(names), len(names)))
         for row in sums:
             at = np.array(row["at"])

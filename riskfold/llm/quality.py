@@ -22,8 +22,9 @@ RULES = {
     "few_words": "n_words < 10",
     "repeated_passages": "100 * n_repeat_words > 20 * n_words",
     "symbols": "100 * n_symbols > 10 * n_words",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "repeated_lines": "100 * n_dup_lines > 50 * n_lines",
     "capitals": "100 * n_capitals > 50 * n_letters",
+    "stutter": "100 * n_stutters > 30 * n_words",
     "word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
 }
 
@@ -34,7 +35,7 @@ POLICIES = {
     "v2": list(RULES),
 }
 
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals"]
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals", "n_stutters"]
 
 _IS_SYMBOL = np.zeros(256, bool)
 _IS_SYMBOL[list(b"#*$%&|<>")] = True
@@ -56,6 +57,7 @@ def measure(text: bytes | None) -> tuple[int, ...]:
     return (
         len(words), int(counts[starts_char & ~IS_SPACE].sum()), int(counts[_IS_SYMBOL].sum()), len(lines) - len(set(lines)),
         int(np.count_nonzero(np.cumsum(covered) > 0)), len(lines), capitals + int(counts[97:123].sum()), capitals,
+        int(np.count_nonzero(words[1:] == words[:-1])),
     )
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm import bpe, lines, mixing, neardup, quality, sharding
+from riskfold.llm import bpe, licences, lines, mixing, neardup, neighbours, quality, sharding, warc, webpages
+from riskfold.session import new_run_dir
 
 SHARDS = 40
 
@@ -70,3 +71,28 @@ def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     crc = F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
     placed = sharding.shard_by_bytes(docs.select("doc_id", "text", crc.alias("text_crc32")), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def extract_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article text of every page."""
+    texts = webpages.main_texts(table(spark, sf_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vector."""
+    return neighbours.nearest(table(spark, sf_dir, "embeddings"), F.col("id") % 100 == 0)
+
+
+def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page as an archived record, read back from the archive."""
+    folder = new_run_dir(spark, "archive")
+    warc.write(table(spark, sf_dir, "pages"), folder)
+    return warc.read(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def find_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence families stated in every document, with the statements found."""
+    docs = table(spark, sf_dir, "documents")
+    rows = licences.scan(docs, licences.train(docs))
+    return rows.select("doc_id", F.array_sort(F.array_distinct("statements.family")).alias("families"), "statements")
