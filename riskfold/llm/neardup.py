@@ -180,7 +180,8 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: st
         linked = first != ids
         return pa.table({"u": first[linked], "v": ids[linked]})
 
-    return nodes.join(texts, "id").groupBy("node").applyInArrow(compare, "u long, v long")
+    # Members grow with the corpus, so they are never broadcast, however few they are today.
+    return nodes.hint("merge").join(texts, "id").groupBy("node").applyInArrow(compare, "u long, v long")
 
 
 def components(links: DataFrame, space: Workspace) -> DataFrame:
