@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.llm.tables import free_names
+from riskfold.llm.tables import Workspace, free_names
 
 
 def boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col: str = "text",
@@ -49,7 +49,8 @@ def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str =
     an extra column for the number of lines dropped.
     """
     site, lines, kept, before = free_names(docs, "site", "lines", "kept", "before")
-    found = boilerplate_lines(docs, site_col, text_col, max_ratio, min_pages).select(
+    # Stored, the short list has a known size, and the texts stay where they are unless it is long.
+    found = Workspace(docs.sparkSession, "lines").store(boilerplate_lines(docs, site_col, text_col, max_ratio, min_pages), "found").select(
         F.col("site").alias(site), F.col("lines").alias(lines))
     joined = docs.join(found, F.col(site_col).eqNullSafe(F.col(site)), "left")
     all_lines = F.split(F.col(text_col), "\n")
