@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 TREES, BITS = 96, 24
 
 #: Vectors of a block, and queries that are answered together.
-BLOCK, QUERIES = 20_000, 2_000
+BLOCK, QUERIES = 5_000, 2_000
 
 #: Candidates to gather, as a share of a block.  High-dimensional vectors that are
 #: nearly as far from each other as from random ones need a large share.
