@@ -28,7 +28,7 @@ JOBS = [
     "score_applicants", "score_report", "explain_applicants", "top_attributions", "attribution_waterfall",
     "attribution_global", "client_vs_population", "known_applicant_dossier", "validate_requests",
     "score_requests_stream", "scoring_monitor_hourly", "train_default_model", "l1_svm_select",
-    "prepare_model_dataset",
+    "prepare_model_dataset", "publish_model_tables", "load_csv_extracts",
 ]
 
 

@@ -109,41 +109,13 @@ def class_box_stats(df: DataFrame, cols: Sequence[str], target: str = "TARGET")
 
 
 def approx_class_box_stats(df: DataFrame, cols: Sequence[str], target: str = "TARGET",
-                           accuracy: int = 10_000, exact_below: int = 20_000) -> DataFrame:
-    """Approximate quartiles per column and class from mergeable one-pass
-    sketches (rank error at most ``1 / accuracy`` of the class size).
-
-    A sketch returns data values, which for a small class can fall between
-    the interpolated quantiles a one-percent rank tolerance allows; classes
-    with fewer than ``exact_below`` values are therefore computed exactly,
-    which is cheap at that size.
-    """
+                           tolerance: float = 0.005) -> DataFrame:
+    """Approximate quartiles per column and class, whose ranks are off by at
+    most ``tolerance`` of the class size; small classes come out exact."""
     long = (melt(df.where(F.col(target).isNotNull()), [target], cols)
             .where(F.col("value").isNotNull()))
-    sizes = long.groupBy("feature", target).agg(F.count(F.lit(1)).alias("n")).collect()
-    small = [(r["feature"], r[target]) for r in sizes if r["n"] < exact_below]
-    large = [(r["feature"], r[target]) for r in sizes if r["n"] >= exact_below]
-    spark = df.sparkSession
-    key_schema = f"feature string, {target} bigint"
-    parts = []
-    if small:
-        keys = F.broadcast(spark.createDataFrame(small, key_schema))
-        q = exact_quantiles(long.join(keys, ["feature", target]), ["feature", target], "value", [0.25, 0.5, 0.75])
-        parts.append(q.select("feature", target, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"),
-                              F.col("q2").alias("q3")))
-    if large:
-        keys = F.broadcast(spark.createDataFrame(large, key_schema))
-        g = long.join(keys, ["feature", target]).groupBy("feature", target).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("q"))
-        parts.append(g.select("feature", target, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                              F.col("q")[2].alias("q3")))
-    if not parts:
-        return spark.createDataFrame([], f"{key_schema}, n bigint, q1 double, median double, q3 double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    q = exact_quantiles(long, ["feature", target], "value", [0.25, 0.5, 0.75], tolerance=tolerance)
+    return q.select("feature", target, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
 
 
 def class_weights(df: DataFrame, target: str = "TARGET") -> DataFrame:

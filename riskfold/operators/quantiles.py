@@ -8,6 +8,10 @@ buckets, counting the values per bucket in one shuffle (partial
 aggregation, so a hot group costs one row per bucket per task), and
 keeping the bucket that holds the rank.  A bucket whose values are all
 equal ends the search; one with few enough rows is ranked directly.
+The buckets of the lowest and highest value always differ, so every round
+narrows the range.  Infinite values are only counted, never searched.
+With a rank tolerance the search ends at a bucket that spans less than that
+share of its group, which in a small group is a single value.
 Only the per-bucket counts (targets x buckets) reach the Spark driver.
 """
 
@@ -20,26 +24,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 512
+INF = float("inf")
 RANK_DIRECTLY_BELOW = 50_000
-MAX_LEVELS = 12
 
 
 def _bucket(v, lo, hi, buckets):
-    width = (hi - lo) / F.lit(float(buckets))
+    width = hi / F.lit(float(buckets)) - lo / F.lit(float(buckets))
     return F.least(F.greatest(F.floor((v - lo) / width), F.lit(0)), F.lit(buckets - 1)).cast("int")
 
 
 def exact_quantiles(vals: DataFrame, groups: Sequence[str], value: str,
                     probs: Sequence[float], buckets: int = BUCKETS,
-                    rank_directly_below: int = RANK_DIRECTLY_BELOW) -> DataFrame:
+                    rank_directly_below: int = RANK_DIRECTLY_BELOW, tolerance: float = 0.0) -> DataFrame:
     """Per group: ``n`` and, for each p, the linear-interpolation quantile at
     position ``p (n - 1)`` of the sorted non-null values (column ``q<i>``).
+
+    A ``tolerance`` above 0 allows ranks to be off by that share of the group.
     """
     spark = vals.sparkSession
     groups = list(groups)
     v = vals.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("v"))
-    stats = v.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),
-                                   F.max("v").alias("hi")).collect()
+    finite = F.abs("v") < INF
+    stats = v.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("v") == -INF).alias("low"),
+                                   F.count_if(finite).alias("finite"), F.min(F.when(finite, F.col("v"))).alias("lo"),
+                                   F.max(F.when(finite, F.col("v"))).alias("hi")).collect()
+    v = v.where(finite)
 
     # One target per (group, needed rank); ranks shared by two quantiles are found once.
     targets: dict[int, dict] = {}
@@ -56,9 +65,10 @@ def exact_quantiles(vals: DataFrame, groups: Sequence[str], value: str,
         for r in ranks:
             tid = len(targets)
             ranks[r] = tid
-            done = g["lo"] if g["lo"] == g["hi"] else None
-            targets[tid] = {"key": key, "r": r, "lo": g["lo"], "hi": g["hi"], "below": 0,
-                            "result": done, "direct": False}
+            done = (-INF if r < g["low"] else INF if r >= g["low"] + g["finite"]
+                    else g["lo"] if g["lo"] == g["hi"] else None)
+            targets[tid] = {"key": key, "r": r, "lo": g["lo"], "hi": g["hi"], "below": g["low"],
+                            "result": done, "direct": False, "enough": tolerance * g["n"]}
         per_group.append((key, g["n"], ranks))
 
     target_schema = ", ".join(f"`{c}` {vals.schema[c].dataType.simpleString()}" for c in groups)
@@ -70,7 +80,7 @@ def exact_quantiles(vals: DataFrame, groups: Sequence[str], value: str,
         return F.broadcast(spark.createDataFrame(rows, target_schema))
 
     cond = [F.col(f"v.{c}").eqNullSafe(F.col(f"t.{c}")) for c in groups]
-    for _ in range(MAX_LEVELS):
+    while True:
         active = [(tid, t) for tid, t in targets.items() if t["result"] is None and not t["direct"]]
         if not active:
             break
@@ -89,7 +99,7 @@ def exact_quantiles(vals: DataFrame, groups: Sequence[str], value: str,
                 if seen + row["c"] > k:
                     t["below"] += seen
                     t["lo"], t["hi"] = row["mn"], row["mx"]
-                    if row["mn"] == row["mx"]:
+                    if row["mn"] == row["mx"] or row["c"] <= t["enough"]:
                         t["result"] = row["mn"]
                     elif row["c"] <= rank_directly_below:
                         t["direct"] = True
@@ -113,7 +123,7 @@ def exact_quantiles(vals: DataFrame, groups: Sequence[str], value: str,
             a = targets[ranks[r0]]["result"]
             if pos > r0:
                 b = targets[ranks[r0 + 1]]["result"]
-                qs.append(a + (pos - r0) * (b - a))
+                qs.append(a if a == b else a + (pos - r0) * (b - a))
             else:
                 qs.append(float(a))
         out.append((*key, n, *qs))

@@ -93,38 +93,10 @@ def load_ensemble(nodes: DataFrame, model_name: str) -> Ensemble:
 
 # ----------------------------------------------------------------- scoring
 
-def tree_expression(tree: dict[int, Node], value_of, node_id: int = 0) -> Column:
-    n = tree[node_id]
-    if n.left is None:
-        return F.lit(float(n.leaf_value or 0.0))
-    if n.feature is None or n.threshold is None:
-        return tree_expression(tree, value_of, n.right)
-    return F.when(value_of(n.feature) <= F.lit(float(n.threshold)),
-                  tree_expression(tree, value_of, n.left)).otherwise(tree_expression(tree, value_of, n.right))
-
-
-def log_odds_expression(ens: Ensemble, value_of) -> Column:
-    """Sum over trees of the leaf each row reaches."""
-    total = None
-    for tid in sorted(ens.trees):
-        e = tree_expression(ens.trees[tid], value_of)
-        total = e if total is None else total + e
-    return total
-
-
 def sigmoid(x: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
 
-# Above this many nodes a model is evaluated with NumPy per Arrow batch instead
-# of one CASE WHEN expression per tree, whose generated code would grow too large.
-MAX_EXPRESSION_NODES = 4_000
-
-
-def node_count(ens: Ensemble) -> int:
-    return sum(len(t) for t in ens.trees.values())
-
-
 def _flat_trees(ens: Ensemble, index: dict[str, int]) -> list[tuple]:
     """Per tree: arrays of feature index (-1: go right, -2: leaf), threshold, children, leaf value."""
     out = []
@@ -168,10 +140,11 @@ def log_odds_batch(x: np.ndarray, flat: list[tuple]) -> np.ndarray:
 
 
 def with_log_odds(df: DataFrame, ens: Ensemble, value_of, keep: Sequence[str] | None = None) -> DataFrame:
-    """``keep`` columns (all by default) plus the ensemble's ``log_odds``."""
+    """``keep`` columns (all by default) plus the ensemble's ``log_odds``.
+
+    The trees are walked with NumPy for whole Arrow batches, whatever the size of the model.
+    """
     keep = list(df.columns if keep is None else keep)
-    if node_count(ens) <= MAX_EXPRESSION_NODES:
-        return df.select(*[F.col(f"`{c}`") for c in keep], log_odds_expression(ens, value_of).alias("log_odds"))
     feats = ens.features
     flat = _flat_trees(ens, {f: i for i, f in enumerate(feats)})
     cols = [f"__x{i}" for i in range(len(feats))]
@@ -208,8 +181,10 @@ def zero_filled_value(name: str) -> Column:
 
 def split_importance(nodes: DataFrame) -> DataFrame:
     """Nodes splitting on each feature per model; a feature split twice on a
-    path counts twice, and copies of a node count once."""
-    inner = first_per_key(nodes, ["model_name", "tree_id", "node_id"]).where(F.col("feature").isNotNull())
+    path counts twice, copies of a node count once, and a node without both
+    children is a leaf, as in scoring."""
+    inner = first_per_key(nodes, ["model_name", "tree_id", "node_id"]).where(
+        F.col("feature").isNotNull() & F.col("left_child").isNotNull() & F.col("right_child").isNotNull())
     return inner.groupBy("model_name", "feature").agg(F.count(F.lit(1)).alias("splits"))
 
 

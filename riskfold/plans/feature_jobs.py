@@ -10,6 +10,7 @@ from riskfold.operators.aggregate import to_long
 from riskfold.operators.encode import fit_flag_codes, fit_vocabulary, vocabulary_levels
 from riskfold.plans import features as fx
 from riskfold.session import new_run_dir
+from riskfold.sources import delimited
 from riskfold.sources.delimited import read_delimited, write_delimited
 from riskfold.sources.tables import declared_columns
 from riskfold.sources.tables import load_raw_tables as _load_raw
@@ -29,9 +30,12 @@ def flag_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def application_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per applicant of both tables: flag codes, employment days with the "not employed" sentinel
-    cleared, and five affordability ratios."""
+    cleared, and five affordability ratios.  The flag codes are stored, for use on later applicants, and
+    applied as read back."""
     apps = fx.applicants(_t(spark, base_dir, "application_train"), _t(spark, base_dir, "application_test"))
-    return fx.application_features(apps, fit_flag_codes(apps, fx.FLAG_COLUMNS, fx.KEY))
+    codes = new_run_dir(spark, "application_features") + "/flag_codes"
+    fit_flag_codes(apps, fx.FLAG_COLUMNS, fx.KEY).write.parquet(codes)
+    return fx.application_features(apps, spark.read.parquet(codes))
 
 
 def installment_payment_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,7 +225,10 @@ def first_rows(df: DataFrame, order: list[str], n: int) -> DataFrame:
 
 def row_cap(spark: SparkSession, base_dir: str, n: int = 10_000) -> DataFrame:
     """Debug run: build the feature table from the first ``n`` rows of each input."""
-    capped = {name: first_rows(_t(spark, base_dir, name), order, n) for name, order in CAP_ORDER.items()}
+    run, capped = new_run_dir(spark, "row_cap_inputs"), {}
+    for name, order in CAP_ORDER.items():  # stored, as both the vocabulary and the features read them
+        first_rows(_t(spark, base_dir, name), order, n).write.parquet(f"{run}/{name}")
+        capped[name] = spark.read.parquet(f"{run}/{name}")
     apps = capped.pop("application_train")
     return write_feature_table(spark, apps, capped, "row_cap")
 
@@ -231,6 +238,11 @@ def load_raw_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return _load_raw(spark, base_dir, new_run_dir(spark, "load_raw_tables"))
 
 
+def load_csv_extracts(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Store the comma-separated extracts ``<csv_dir>/<table>`` as typed tables and report their missing and malformed fields."""
+    return delimited.load_csv_extracts(spark, csv_dir, new_run_dir(spark, "load_csv_extracts"))
+
+
 # ------------------------------------------------------------- text export
 
 APPLICATION_FEATURES_SCHEMA = (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskfold.operators import trees as tr
 from riskfold.operators.requests import validate
 from riskfold.session import new_run_dir
-from riskfold.sources.tables import read_table
+from riskfold.sources.tables import read_table, table_path
 from riskfold.streaming import scoring as st
 
 REQUEST_MODEL = "request_v1"
@@ -28,23 +28,25 @@ def score_requests_batch(spark: SparkSession, base_dir: str, threshold: float =
     return st.validate_and_score(req, ens, threshold).where("valid").select(*st.RESULT_COLUMNS)
 
 
-def score_requests_stream(spark: SparkSession, base_dir: str, threshold: float = THRESHOLD,
-                          model: str = REQUEST_MODEL) -> DataFrame:
-    """Run the scoring stream over the request log until it is drained and
-    return the results table."""
+def score_requests_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None,
+                          threshold: float = THRESHOLD, model: str = REQUEST_MODEL) -> DataFrame:
+    """Run the scoring stream over the request log until it is drained and return the results table.
+
+    With the ``run_dir`` of an earlier run the stream goes on where that one
+    stopped; without one it starts afresh.
+    """
     ens = tr.load_ensemble(read_table(spark, base_dir, "model_trees"), model)
-    run = new_run_dir(spark, "score_requests_stream")
-    source = st.request_stream(spark, base_dir, "scoring_requests.parquet")
-    for q in st.start_scoring(source, ens, run + "/results", run + "/quarantine", run + "/checkpoints", threshold):
-        q.awaitTermination()
-    return spark.read.parquet(run + "/results")
+    run = run_dir or new_run_dir(spark, "score_requests_stream")
+    source = st.request_stream(spark, table_path(base_dir, "scoring_requests"))
+    st.start_scoring(source, ens, run + "/outcomes", run + "/checkpoint", threshold).awaitTermination()
+    return st.results(spark, run + "/outcomes")
 
 
-def scoring_monitor_hourly(spark: SparkSession, base_dir: str, threshold: float = THRESHOLD,
-                           model: str = REQUEST_MODEL) -> DataFrame:
-    """Run the hourly monitor over the request log and return the current hours."""
+def scoring_monitor_hourly(spark: SparkSession, base_dir: str, run_dir: str | None = None,
+                           threshold: float = THRESHOLD, model: str = REQUEST_MODEL) -> DataFrame:
+    """Run the hourly monitor over the request log and return the current hours; ``run_dir`` as for the scoring stream."""
     ens = tr.load_ensemble(read_table(spark, base_dir, "model_trees"), model)
-    run = new_run_dir(spark, "scoring_monitor_hourly")
-    source = st.request_stream(spark, base_dir, "scoring_requests.parquet")
+    run = run_dir or new_run_dir(spark, "scoring_monitor_hourly")
+    source = st.request_stream(spark, table_path(base_dir, "scoring_requests"))
     st.start_monitor(source, ens, run + "/updates", run + "/checkpoint", threshold).awaitTermination()
     return st.current_hours(spark, run + "/updates")

@@ -4,11 +4,13 @@ Both jobs read the request log as a file stream and share the stateless
 validate-and-score projection with the batch job, so a stream and a
 one-off batch over the same rows give the same answer.
 
-* Scoring writes valid requests to a results table and invalid ones,
-  with their body and errors, to a quarantine table.  Each goes through
-  Spark's file sink, whose commit log makes output exactly-once across
-  restarts; retries (exact copies of a request) are dropped by a
-  watermarked de-duplication on ``request_id`` keyed to arrival time.
+* Scoring writes every distinct request once to an outcomes table, divided
+  into valid ones (the results) and invalid ones (the quarantine, with body
+  and errors).  One query with Spark's file sink writes both, and the sink's
+  log makes them exactly-once across restarts.
+* Retries (exact copies of a request) are dropped by ``request_id``.  The ids
+  seen are kept as long as the checkpoint, so a request counts however late it
+  arrives.
 * The monitor keeps one aggregate per hour of sending time in
   checkpointed state and emits updated hours each micro-batch, so late
   requests still land in their own hour.  Every micro-batch's updates
@@ -28,25 +30,26 @@ from riskfold.operators.requests import record_value, validate
 from riskfold.sources.tables import schema_of
 
 REQUEST_KEY = "request_id"
-DEDUP_DELAY = "3 days"
 RESULT_COLUMNS = ["request_id", "SK_ID_CURR", "sent_at", "received_at", "log_odds", "probability", "prediction"]
 
 
-def request_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Request files arriving in ``folder`` (optionally only names matching ``file_glob``)."""
+QUARANTINE_COLUMNS = ["request_id", "SK_ID_CURR", "channel", "sent_at", "received_at", "body", "errors"]
+
+
+def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The request log at ``path``, one Parquet file or a folder that part files arrive in."""
     reader = spark.readStream.schema(schema_of("scoring_requests"))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    # A file stream takes a single file only as a match of a pattern.
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
-def without_retries(requests: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop repeated request ids; in a stream, state expires ``delay`` after arrival."""
+def without_retries(requests: DataFrame) -> DataFrame:
+    """Drop repeated request ids; a stream remembers all ids in its checkpointed state."""
     if requests.isStreaming:
-        return requests.withWatermark("received_at", delay).dropDuplicatesWithinWatermark([REQUEST_KEY])
+        return requests.dropDuplicates([REQUEST_KEY])
     return first_per_key(requests, [REQUEST_KEY])
 
 
@@ -70,21 +73,26 @@ def validate_and_score(requests: DataFrame, ens: tr.Ensemble, threshold: float =
             .withColumn("prediction", (F.col("probability") >= F.lit(threshold)).cast("int")))
 
 
-def start_scoring(requests: DataFrame, ens: tr.Ensemble, results_path: str, quarantine_path: str,
-                  checkpoint_dir: str, threshold: float = 0.4, available_now: bool = True,
-                  processing_time: str | None = None) -> list[StreamingQuery]:
-    """Start the results and quarantine sinks; returns the running queries."""
+def start_scoring(requests: DataFrame, ens: tr.Ensemble, outcomes_path: str, checkpoint_dir: str, threshold: float = 0.4,
+                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start the query that appends every distinct request to the outcomes table."""
     scored = validate_and_score(requests, ens, threshold)
-    valid = scored.where(F.col("valid")).select(*RESULT_COLUMNS)
-    invalid = scored.where(~F.col("valid")).select(
-        "request_id", "SK_ID_CURR", "channel", "sent_at", "received_at", "body", "errors")
-    queries = []
-    for name, frame, path in (("results", valid, results_path), ("quarantine", invalid, quarantine_path)):
-        w = (frame.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{checkpoint_dir}/{name}").option("path", path))
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "10 seconds")
-        queries.append(w.start())
-    return queries
+    columns = dict.fromkeys([*RESULT_COLUMNS, *QUARANTINE_COLUMNS])
+    w = (scored.select(*columns, F.when(F.col("valid"), "scored").otherwise("rejected").alias("outcome"))
+         .writeStream.format("parquet").outputMode("append").partitionBy("outcome")
+         .option("checkpointLocation", checkpoint_dir).option("path", outcomes_path))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "10 seconds")
+    return w.start()
+
+
+def results(spark: SparkSession, outcomes_path: str) -> DataFrame:
+    """Scored requests of an outcomes table."""
+    return spark.read.parquet(outcomes_path).where("outcome = 'scored'").select(*RESULT_COLUMNS)
+
+
+def quarantine(spark: SparkSession, outcomes_path: str) -> DataFrame:
+    """Rejected requests of an outcomes table, with their body and errors."""
+    return spark.read.parquet(outcomes_path).where("outcome = 'rejected'").select(*QUARANTINE_COLUMNS)
 
 
 def hourly_summary(scored: DataFrame) -> DataFrame:

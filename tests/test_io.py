@@ -54,6 +54,34 @@ def test_extract_csv_missing_tokens_and_infinity(spark, tmp_path):
         read_extract_csv(spark, str(path), schema, key="ID")
 
 
+def test_malformed_numbers_are_reported(spark, tmp_path):
+    from riskfold.sources.delimited import load_csv_extracts, read_extract_csv
+    from riskfold.sources.tables import schema_of
+
+    folder = tmp_path / "csv" / "bureau"
+    folder.mkdir(parents=True)
+    # Made-up rows for the test; the second amount is deliberately no number.
+    (folder / "a.csv").write_text('SK_ID_CURR,SK_ID_BUREAU,CREDIT_TYPE,AMT_CREDIT_SUM\n1,10," a ""b"",\nc",5.5\n2,11,NA,5 EUR\n3,12,x,\n')
+    report = {r.column_name: tuple(r)[2:] for r in load_csv_extracts(spark, str(tmp_path / "csv"), str(tmp_path / "out"), ["bureau"]).collect()}
+    assert report["AMT_CREDIT_SUM"] == (1, 1, 1) and report["CREDIT_TYPE"] == (2, 1, 0) and report["SK_ID_CURR"] == (3, 0, 0)
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "out" / "malformed")).collect()] == [("bureau", "AMT_CREDIT_SUM", "5 EUR")]
+    loaded = spark.read.parquet(str(tmp_path / "out" / "bureau")).where("SK_ID_CURR = 1").first()
+    assert loaded.CREDIT_TYPE == ' a "b",\nc' and loaded.AMT_CREDIT_SUM == 5.5
+    with pytest.raises(Exception, match="AMT_CREDIT_SUM: 5 EUR"):
+        read_extract_csv(spark, str(folder), schema_of("bureau")).collect()
+
+
+def test_csv_and_parquet_copies_load_alike(spark, sf001, tmp_path):
+    from riskfold.sources.delimited import read_extract_csv
+    from riskfold.sources.tables import schema_of
+
+    table = read_table(spark, sf001, "application_train")
+    (table.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(str(tmp_path / "csv")))
+    back = read_extract_csv(spark, str(tmp_path / "csv"), schema_of("application_train"), key="SK_ID_CURR")
+    assert back.count() == table.count() and back.exceptAll(table).count() == 0
+
+
 def test_request_bodies_validate(spark):
     from riskfold.operators.requests import SCORING_FIELDS, request_bodies, validate
 

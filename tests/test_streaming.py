@@ -1,47 +1,39 @@
-"""Restarting the scoring stream on new files neither loses nor repeats a request,
-and the monitor updates an hour when a late request for it arrives."""
+"""The streaming jobs cover every distinct request once, in whatever order requests arrive."""
 
 import os
 
 from pyspark.sql import functions as F
 
-from riskfold.operators import trees as tr
+from riskfold.plans import request_jobs
 from riskfold.sources.tables import read_table
 from riskfold.streaming import scoring as st
 
 
-def test_restart_and_late_hour_update(spark, sf001, tmp_path):
-    requests = read_table(spark, sf001, "scoring_requests")
-    ens = tr.load_ensemble(read_table(spark, sf001, "model_trees"), "request_v1")
-    inbox = str(tmp_path / "inbox")
-    ordered = requests.orderBy("received_at")
-    cut = ordered.select("received_at").collect()[40][0]
-    early = requests.where(F.col("received_at") < cut)
-    late = requests.where(F.col("received_at") >= cut)
-    # The second delivery repeats the first delivery's rows as retries.
-    early.write.parquet(os.path.join(inbox, "part1"))
-    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
-    mon_out, mon_chk = str(tmp_path / "mon"), str(tmp_path / "mon_chk")
-
-    def run():
-        src = spark.readStream.schema(requests.schema).option("recursiveFileLookup", "true").parquet(inbox)
-        for q in st.start_scoring(src, ens, out + "/results", out + "/quarantine", chk):
-            q.awaitTermination()
-        src = spark.readStream.schema(requests.schema).option("recursiveFileLookup", "true").parquet(inbox)
-        st.start_monitor(src, ens, mon_out, mon_chk).awaitTermination()
-
-    run()
-    first = spark.read.parquet(out + "/results").count()
-    hours_before = {r.hour: r.requests for r in st.current_hours(spark, mon_out).collect()}
-    late.unionByName(early.limit(3)).write.parquet(os.path.join(inbox, "part2"))
-    run()
-    results = spark.read.parquet(out + "/results")
-    batch = st.validate_and_score(requests, ens).where("valid").select(*st.RESULT_COLUMNS)
-    assert results.count() > first
-    assert results.groupBy("request_id").count().where("count > 1").count() == 0
+def deliver(base, rows):
+    """Add part files to the request log, as a collector would."""
+    rows.coalesce(2).write.mode("append").parquet(os.path.join(base, "scoring_requests.parquet"))
+
+
+def test_jobs_resume_and_count_requests_however_late(spark, data_root, tmp_path):
+    source, base = os.path.join(data_root, "sf0.1"), str(tmp_path / "base")
+    requests = read_table(spark, source, "scoring_requests")
+    read_table(spark, source, "model_trees").write.parquet(os.path.join(base, "model_trees.parquet"))
+    cut = requests.agg(F.max("received_at") - F.expr("INTERVAL 4 DAYS")).first()[0]
+    runs = str(tmp_path / "scoring"), str(tmp_path / "monitor")
+
+    deliver(base, requests.where(F.col("received_at") >= cut))
+    newest = request_jobs.score_requests_stream(spark, base, runs[0]).count()
+    hours = {r.hour: r.requests for r in request_jobs.scoring_monitor_hourly(spark, base, runs[1]).collect()}
+    # Then everything older, with some of the first rows sent again.
+    deliver(base, requests.where(F.col("received_at") < cut).unionByName(requests.where(F.col("received_at") >= cut).limit(5)))
+    results = request_jobs.score_requests_stream(spark, base, runs[0])
+    batch = request_jobs.score_requests_batch(spark, source)
+    assert results.count() > newest > 0
     assert results.exceptAll(batch).count() == 0 and batch.exceptAll(results).count() == 0
-    quarantine = spark.read.parquet(out + "/quarantine")
+
+    distinct = requests.select("request_id").distinct().count()
+    quarantine = st.quarantine(spark, runs[0] + "/outcomes")
+    assert results.count() + quarantine.count() == distinct
     assert quarantine.where(F.size("errors") == 0).count() == 0 and "body" in quarantine.columns
-    hours = {r.hour: r.requests for r in st.current_hours(spark, mon_out).collect()}
-    assert sum(hours.values()) == requests.select("request_id").distinct().count()
-    assert any(hours.get(h, 0) > n for h, n in hours_before.items()) or len(hours) > len(hours_before)
+    after = {r.hour: r.requests for r in request_jobs.scoring_monitor_hourly(spark, base, runs[1]).collect()}
+    assert sum(after.values()) == distinct and len(after) > len(hours)

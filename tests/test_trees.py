@@ -142,7 +142,7 @@ def test_waterfall_ends_at_the_score_and_top_k(spark):
     assert [r.feature for r in top] == ["a", "b"]
 
 
-def test_large_models_score_in_batches_like_expressions(spark, monkeypatch):
+def test_scores_equal_a_walk_of_each_tree(spark):
     rng = np.random.default_rng(21)
     nodes = random_ensemble(rng, n_trees=6, depth=5)
     ens = tr.load_ensemble(spark.createDataFrame(nodes, NODE_SCHEMA), "r")
@@ -150,7 +150,14 @@ def test_large_models_score_in_batches_like_expressions(spark, monkeypatch):
     xs = rng.normal(size=(50, len(feats)))
     rows = [(i, *[None if (i + j) % 7 == 0 else float(v) for j, v in enumerate(row)]) for i, row in enumerate(xs)]
     df = spark.createDataFrame(rows, "k long, " + ", ".join(f"{f} double" for f in feats))
-    by_expression = {r.k: r.log_odds for r in tr.score(df, ens, ["k"], tr.zero_filled_value).collect()}
-    monkeypatch.setattr(tr, "MAX_EXPRESSION_NODES", 0)
-    by_batch = {r.k: (r.log_odds, r.prediction) for r in tr.score(df, ens, ["k"], tr.zero_filled_value).collect()}
-    assert all(math.isclose(by_batch[k][0], v, abs_tol=1e-12) for k, v in by_expression.items())
+    by_id = {}
+    for n in spark.createDataFrame(nodes, NODE_SCHEMA).collect():
+        by_id[n.tree_id, n.node_id] = n
+    for r in tr.score(df, ens, ["k"], tr.zero_filled_value).collect():
+        values, total = dict(zip(feats, rows[r.k][1:])), 0.0
+        for tree in {t for t, _ in by_id}:
+            node = by_id[tree, 0]
+            while node.left_child is not None:
+                node = by_id[tree, node.left_child if (values[node.feature] or 0.0) <= node.threshold else node.right_child]
+            total += node.leaf_value
+        assert math.isclose(r.log_odds, total, abs_tol=1e-12)
