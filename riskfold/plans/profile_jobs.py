@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskfold.operators import profile as pf
 from riskfold.operators.aggregate import numeric_columns, string_columns
+from riskfold.operators.ranks import distribution_distances
 from riskfold.operators.sample import stratified_sample as _stratified
 from riskfold.operators.scale import fit_standard, standard_columns
 from riskfold.plans.features import KEY, applicants
@@ -140,6 +141,13 @@ def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select(KEY, F.explode(F.array(*entries)).alias("s")).select(KEY, "s.feature", "s.z")
 
 
+def applicant_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per applicant column: missing shares of known and new applicants and the distance between their values."""
+    new = read_table(spark, base_dir, "application_test")
+    path = new_run_dir(spark, "applicant_drift") + "/counts"
+    return distribution_distances(_train(spark, base_dir), new, [c for c in new.columns if c != KEY], path)
+
+
 def stratified_sample(spark: SparkSession, base_dir: str, fraction: float = 0.1,
                       seed: int = 42) -> DataFrame:
     """A seeded sample of the labelled applicants with exact, proportion-keeping class sizes."""
@@ -269,3 +277,24 @@ SELECT * FROM (
   FROM q JOIN v USING (TARGET)
   WHERE (SELECT count(DISTINCT {c}) FROM application_train) <> 2
   GROUP BY q.TARGET, q.n, q.q1, q.median, q.q3)""" for c in _numeric_application_columns())
+
+
+def _drift_sql(column: str, kind: str) -> str:
+    """Shares of nulls and the distance between known and new values of one column."""
+    share = "count(*) FILTER ({0}) / nullif((SELECT count({1}) FROM {2}), 0)"
+    if kind == "STRING":
+        known, new = (share.format(f"side = {i}", column, t) for i, t in enumerate(("application_train", "application_test")))
+        distance = f"SELECT sum(d) / 2 FROM (SELECT abs({known} - {new}) AS d FROM v GROUP BY x)"
+    else:
+        known, new = (f"(SELECT count(*) FROM v WHERE side = {i} AND v.x <= u.x) / nullif((SELECT count({column}) FROM {t}), 0)"
+                      for i, t in enumerate(("application_train", "application_test")))
+        distance = f"SELECT max(abs({known} - {new})) FROM (SELECT DISTINCT x FROM v) u"
+    return f"""
+SELECT * FROM (
+  WITH v AS (SELECT 0 AS side, {column} AS x FROM application_train WHERE {column} IS NOT NULL
+             UNION ALL SELECT 1, {column} FROM application_test WHERE {column} IS NOT NULL)
+  SELECT '{column}' AS column_name, (SELECT 1 - count({column}) / count(*) FROM application_train) AS known_missing,
+         (SELECT 1 - count({column}) / count(*) FROM application_test) AS new_missing, ({distance}) AS distance)"""
+
+
+APPLICANT_DRIFT_SQL = " UNION ALL ".join(_drift_sql(c, t) for c, t in declared_columns("application_test") if c != KEY)
