@@ -36,6 +36,16 @@ def test_default_model_separates_the_classes(spark, sf001):
     assert area >= 0.6 and 0.25 <= mean <= 0.75
 
 
+def test_new_applicants_are_scored_by_the_saved_model(spark, tmp_path):
+    # Applicants made up for the test: x above 0 means difficulty; the last 40 have no label yet.
+    rows = [(i, int(i % 4 == 0) if i < 400 else None, 1.0 if i % 4 == 0 else -1.0) for i in range(440)]
+    ready = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET long, x double")
+    scored = model_jobs.train_and_score(ready, str(tmp_path / "run"), trees=3)
+    assert scored.columns == ["SK_ID_CURR", "trained", "probability", "prediction"]
+    for r in scored.collect():
+        assert r.trained == (r.SK_ID_CURR < 400) and r.prediction == int(r.SK_ID_CURR % 4 == 0) == int(r.probability >= 0.4)
+
+
 def test_linear_selection_stores_the_kept_features(spark, sf001):
     weights = model_jobs.l1_svm_select(spark, sf001, c=1.0).collect()
     assert any(r.kept for r in weights) and all(r.kept == (abs(r.weight) >= 1e-5) for r in weights)
