@@ -29,6 +29,7 @@ JOBS = [
     "attribution_global", "client_vs_population", "known_applicant_dossier", "validate_requests",
     "score_requests_stream", "scoring_monitor_hourly", "train_default_model", "l1_svm_select",
     "prepare_model_dataset", "publish_model_tables", "load_csv_extracts",
+    "applicant_drift", "threshold_evaluation", "train_score_from_histories", "request_new_applicants",
 ]
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskfold.functions.expressions import guarded_divide, positive_part, sentinel_to_null
+from riskfold.functions.expressions import guarded_divide, positive_part, sentinel_to_null, zero_filled
 from riskfold.operators.aggregate import (
     STATS,
     sql_string,
@@ -24,7 +24,7 @@ from riskfold.operators.aggregate import (
     stat_expr,
     string_columns,
 )
-from riskfold.operators.encode import MAX_LEVELS, apply_flag_codes, level_match
+from riskfold.operators.encode import apply_flag_codes
 
 KEY = "SK_ID_CURR"
 SENTINEL_DAYS = 365243
@@ -308,23 +308,22 @@ def card_feature_names(cards: DataFrame) -> list[str]:
 
 def card_status_indicator_stats(cards: DataFrame, column: str = "NAME_CONTRACT_STATUS") -> DataFrame:
     """Five statistics of each status indicator per applicant, every level
-    (the table's non-null levels plus null) on every applicant."""
-    found = cards.where(F.col(column).isNotNull()).select(column).distinct().limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{column}: more than {MAX_LEVELS} levels")
-    levels = sorted(r[0] for r in found) + [None]
-    counts = [F.count_if(level_match(column, lvl)).alias(f"k{i}") for i, lvl in enumerate(levels)]
-    g = cards.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"), *counts)
-    n = F.col("n")
-    entries = []
-    for i, lvl in enumerate(levels):
-        st = indicator_stats(F.col(f"k{i}"), n)
-        entries.append(F.struct(
-            F.lit(lvl).cast("string").alias("level"),
-            F.lit(f"CC_{column}_{'nan' if lvl is None else lvl}").alias("feature_name"),
-            st["MIN"].alias("MIN"), st["MAX"].alias("MAX"), st["MEAN"].alias("MEAN"),
-            st["SUM"].alias("SUM"), st["VAR"].alias("VAR")))
-    return g.select(KEY, F.explode(F.array(*entries)).alias("s")).select(KEY, "s.*")
+    (the table's non-null levels plus null) on every applicant.
+
+    An applicant's statements are counted by the levels they have; the levels
+    they never have are filled in from the list of all levels.
+    """
+    level, k = F.col("level"), F.col("k")
+    counts = cards.groupBy(KEY, F.col(column).alias("level")).agg(F.count(F.lit(1)).alias("k"))
+    found = F.map_from_entries(F.collect_list(F.when(level.isNotNull(), F.struct("level", "k"))))
+    per_applicant = counts.groupBy(KEY).agg(
+        F.sum("k").alias("n"), F.coalesce(F.sum(F.when(level.isNull(), k)), F.lit(0)).alias("unknown"), found.alias("found"))
+    every = cards.agg(F.collect_set(column)).scalar()
+    rows = per_applicant.withColumn("level", F.explode(F.array_append(every, F.lit(None)))).withColumn(
+        "k", F.when(level.isNull(), F.col("unknown")).otherwise(F.coalesce(F.try_element_at("found", level), F.lit(0))))
+    name = F.concat(F.lit(f"CC_{column}_"), F.coalesce(level, F.lit("nan"))).alias("feature_name")
+    stats = indicator_stats(k, F.col("n"))
+    return rows.select(KEY, "level", name, *[stats[s].alias(s) for s in STATS])
 
 
 # ------------------------------------------------------- category shares
@@ -352,6 +351,119 @@ def category_shares_long(df: DataFrame, source: str, prefix: str, key: str = KEY
     )
 
 
+# ------------------------------------------------------ scoring records
+
+#: The feature behind each field of a scoring request.  The service has two
+#: names for the mean days late; both hold the same feature.
+REQUEST_FEATURES = {
+    "Taux_Paiement": "PAYMENT_RATE",
+    "Score_Externe_2": "EXT_SOURCE_2",
+    "Score_Externe_3": "EXT_SOURCE_3",
+    "Jours_Depuis_Naissance": "DAYS_BIRTH",
+    "Montant_Annuite": "AMT_ANNUITY",
+    "Somme_Paiements": "INSTAL_AMT_PAYMENT_SUM",
+    "Moyenne_Paiements_Precedents": "PREV_CNT_PAYMENT_MEAN",
+    "Montant_Credit": "AMT_CREDIT",
+    "Moyenne_Jours_Retard_Paiements": "INSTAL_DPD_MEAN",
+    "Moyenne_Paiements_Approuves": "APPROVED_CNT_PAYMENT_MEAN",
+    "Prix_Biens": "AMT_GOODS_PRICE",
+    "Jours_Depuis_Publication_ID": "DAYS_ID_PUBLISH",
+    "Jours_Emploi": "DAYS_EMPLOYED",
+    "Max_Jours_Credit_Bureau": "BURO_DAYS_CREDIT_MAX",
+    "Taille_Solde_Mensuel_POS": "POS_MONTHS_BALANCE_SIZE",
+    "Max_Jours_Entree_Paiement": "INSTAL_DAYS_ENTRY_PAYMENT_MAX",
+    "Jours_Dernier_Changement_Telephone": "DAYS_LAST_PHONE_CHANGE",
+    "Montant_Min_Paiement": "INSTAL_AMT_PAYMENT_MIN",
+    "Max_Jours_Fin_Credit_Bureau": "BURO_DAYS_CREDIT_ENDDATE_MAX",
+    "Moyenne_Jours_Entree_Paiement": "INSTAL_DAYS_ENTRY_PAYMENT_MEAN",
+    "Moyenne_Credit_Dette_Bureau": "BURO_AMT_CREDIT_SUM_DEBT_MEAN",
+    "Moyenne_Diff_Paiement": "INSTAL_PAYMENT_DIFF_MEAN",
+    "Moyenne_Annuite_Approuvee": "APPROVED_AMT_ANNUITY_MEAN",
+    "Moyenne_Contrats_Refuses": "PREV_REFUSED_MEAN",
+    "Pourcentage_Jours_Emploi": "DAYS_EMPLOYED_PERC",
+    "Moyenne_Combinaison_Produits_CashXSelllow": "PREV_CASH_XSELL_LOW_MEAN",
+    "Max_Paiement": "INSTAL_AMT_PAYMENT_MAX",
+    "Somme_Total_Credit_Bureau": "BURO_AMT_CREDIT_SUM_SUM",
+    "Pourcentage_Annuite_Revenu": "ANNUITY_INCOME_PERC",
+    "Max_Versement_Initial": "PREV_AMT_DOWN_PAYMENT_MAX",
+    "Pourcentage_Revenu_Credit": "INCOME_CREDIT_PERC",
+    "Somme_Jours_Entree_Paiement": "INSTAL_DAYS_ENTRY_PAYMENT_SUM",
+    "Min_Credit_Applications_Precedentes": "PREV_AMT_CREDIT_MIN",
+    "Contrat_Type_Pret_Renouvelable": "REVOLVING_LOAN",
+    "Evaluation_Regionale_Client_Ville": "REGION_RATING_CLIENT_W_CITY",
+    "Type_Occupation_Chauffeurs": "DRIVER",
+    "Niveau_Education_Superieur": "HIGHER_EDUCATION",
+    "Moyenne_Credit_Bureau_Hypotheque": "BURO_MORTGAGE_MEAN",
+    "Somme_Paiements_Approuves": "APPROVED_CNT_PAYMENT_SUM",
+    "Jours_Depuis_Enregistrement": "DAYS_REGISTRATION",
+    "Moyenne_DPD_Defaut_POS": "POS_SK_DPD_DEF_MEAN",
+    "Somme_Solde_Mensuel_Bureau_Credit": "BURO_MONTHS_BALANCE_SIZE_SUM",
+    "Moyenne_Rendement_Precedent_Eleve": "PREV_YIELD_HIGH_MEAN",
+    "Moyenne_Rendement_Precedent_Faible": "PREV_YIELD_LOW_MEAN",
+    "Pourcentage_Max_Credit_Approuve": "APPROVED_APP_CREDIT_PERC_MAX",
+    "Population_Relative_Region": "REGION_POPULATION_RELATIVE",
+    "Moyenne_Pourcentage_Credit_Applications_Precedentes": "PREV_APP_CREDIT_PERC_MEAN",
+    "Nombre_Versions_Echeancier_Installation": "INSTAL_NUM_INSTALMENT_VERSION_NUNIQUE",
+    "Somme_Limites_Credit_Bureau": "BURO_AMT_CREDIT_SUM_LIMIT_SUM",
+    "Max_Credit_Bureau": "BURO_AMT_CREDIT_SUM_MAX",
+    "Max_Jours_Retard_Paiements_Installation": "INSTAL_DPD_MAX",
+    "Statut_Familial_Marie": "MARRIED",
+    "Moyenne_Type_Paiement_Precedent_XNA": "PREV_PAYMENT_TYPE_XNA_MEAN",
+    "Moyenne_Jours_Credit_Bureau": "BURO_DAYS_CREDIT_MEAN",
+    "Indicateur_Possession_Voiture": "OWNS_CAR",
+    "Moyenne_Type_Credit_Bureau_Microcredit": "BURO_MICROLOAN_MEAN",
+    "Max_Jours_Decision_Approuvee": "APPROVED_DAYS_DECISION_MAX",
+    "Somme_Dettes_Credit_Bureau": "BURO_AMT_CREDIT_SUM_DEBT_SUM",
+    "Moyenne_Pourcentage_Paiement_Installation": "INSTAL_PAYMENT_PERC_MEAN",
+    "Moyenne_Type_Client_Precedent_Nouveau": "PREV_NEW_CLIENT_MEAN",
+    "Moyenne_Montant_Paiement": "INSTAL_AMT_PAYMENT_MEAN",
+    "Moyenne_Credit_Retard_Bureau": "BURO_AMT_CREDIT_SUM_OVERDUE_MEAN",
+    "Moyenne_Jours_Retard_Paiements_Installation": "INSTAL_DPD_MEAN",
+    "Moyenne_Credit_Bureau": "BURO_AMT_CREDIT_SUM_MEAN",
+    "Moyenne_Credits_Actifs_Bureau": "BURO_ACTIVE_MEAN",
+    "Nombre_Demandes_Credit_Bureau_Trimestre": "AMT_REQ_CREDIT_BUREAU_QRT",
+    "Somme_Paiements_Precedents": "PREV_CNT_PAYMENT_SUM",
+    "Moyenne_Solde_Mensuel_POS": "POS_MONTHS_BALANCE_MEAN",
+    "Moyenne_Jours_Fin_Credit_Bureau": "BURO_DAYS_CREDIT_ENDDATE_MEAN",
+    "Revenu_Par_Personne": "INCOME_PER_PERSON",
+}
+
+#: Category levels that these features refer to, with the names they have there.
+APPLICANT_LEVELS = {
+    "NAME_CONTRACT_TYPE": [("Revolving loans", "REVOLVING_LOAN")],
+    "OCCUPATION_TYPE": [("Drivers", "DRIVER")],
+    "NAME_EDUCATION_TYPE": [("Higher education", "HIGHER_EDUCATION")],
+    "NAME_FAMILY_STATUS": [("Married", "MARRIED")],
+    "FLAG_OWN_CAR": [("Y", "OWNS_CAR")],
+}
+LOAN_LEVELS = {
+    "CREDIT_TYPE": [("Mortgage", "MORTGAGE"), ("Microloan", "MICROLOAN")],
+    "CREDIT_ACTIVE": [("Active", "ACTIVE")],
+}
+PREVIOUS_LEVELS = {
+    "NAME_CONTRACT_STATUS": [("Refused", "REFUSED")],
+    "PRODUCT_COMBINATION": [("Cash X-Sell: low", "CASH_XSELL_LOW")],
+    "NAME_YIELD_GROUP": [("high", "YIELD_HIGH"), ("low_normal", "YIELD_LOW")],
+    "NAME_PAYMENT_TYPE": [("XNA", "PAYMENT_TYPE_XNA")],
+    "NAME_CLIENT_TYPE": [("New", "NEW_CLIENT")],
+}
+
+
+def request_fields(apps: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """The fields of a scoring request for every applicant, from the application
+    and its credit histories; what is unknown or infinite is 0."""
+    raw = [f"`{c}`" for c in apps.columns if c in set(REQUEST_FEATURES.values()) - {"DAYS_EMPLOYED"}]
+    indicators = [F.expr(f"CAST({level_sql(c, lvl)} AS INT)").alias(name)
+                  for c, pairs in APPLICANT_LEVELS.items() for lvl, name in pairs]
+    rows = apps.select(KEY, *[F.expr(c) for c in raw], *_application_derived_columns(), *indicators)
+    for summary in (bureau_features_wide(tables["bureau"], tables["bureau_balance"], LOAN_LEVELS),
+                    previous_features_wide(tables["previous_application"], PREVIOUS_LEVELS),
+                    pos_features(tables["pos_cash_balance"]),
+                    installment_features(tables["installments_payments"])):
+        rows = rows.join(summary, KEY, "left")
+    return rows.select(KEY, *[zero_filled(f"`{feature}`").alias(field) for field, feature in REQUEST_FEATURES.items()])
+
+
 # ------------------------------------------------------------ coverage
 
 def history_coverage(apps: DataFrame, histories: dict[str, DataFrame]) -> DataFrame:

@@ -147,3 +147,22 @@ def test_coercion_matches_the_written_rules(spark):
                 assert math.isnan(got)
             else:
                 assert got == want, (name, v, got, want)
+
+
+def test_new_applicants_are_scored_from_their_features(spark, sf001):
+    from riskfold.plans import feature_jobs
+    from riskfold.plans.features import REQUEST_FEATURES
+    from riskfold.sources.tables import read_table
+
+    assert list(REQUEST_FEATURES) == [name for name, _, _ in SCORING_FIELDS]
+    rows = {r.SK_ID_CURR: r for r in request_jobs.request_new_applicants(spark, sf001).collect()}
+    new = read_table(spark, sf001, "application_test").collect()
+    assert sorted(rows) == sorted(r.SK_ID_CURR for r in new)
+    assert all(r.valid and not r.errors and r.prediction == int(r.probability >= 0.4) for r in rows.values())
+    paid = {r.SK_ID_CURR: r for r in feature_jobs.installment_features(spark, sf001).collect()}
+    for r in new:
+        body = json.loads(rows[r.SK_ID_CURR].body)
+        assert body["Montant_Credit"] == r.AMT_CREDIT and body["Jours_Depuis_Naissance"] == r.DAYS_BIRTH
+        assert body["Statut_Familial_Marie"] == (r.NAME_FAMILY_STATUS == "Married")
+        total = paid[r.SK_ID_CURR].INSTAL_AMT_PAYMENT_SUM if r.SK_ID_CURR in paid else None
+        assert math.isclose(body["Somme_Paiements"], total or 0.0)

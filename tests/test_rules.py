@@ -2,11 +2,12 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskfold.functions.expressions import guarded_divide, positive_part
 from riskfold.operators.aggregate import stat_expr
-from riskfold.operators.encode import _assign_clean_names, apply_flag_codes, fit_flag_codes, fit_vocabulary
+from riskfold.operators.encode import apply_flag_codes, fit_flag_codes, fit_vocabulary, vocabulary_levels
 from riskfold.operators.profile import fill_rates, histogram
 from riskfold.operators.scale import fit_minmax, fit_standard, minmax_column, standard_columns
 from riskfold.plans import features as fx
@@ -99,10 +100,20 @@ def test_two_level_status_share_is_a_mean_of_means(spark):
     assert got == {"A": 0.5, "B": 0.5}
 
 
-def test_clean_name_collisions_get_suffixes():
-    entries = [["t", "c", "a b", 1, "c_a b"], ["t", "c", "a-b", 2, "c_a-b"], ["t", "c", "A B", 3, "c_A B"]]
-    clean = {e[4]: e[5] for e in _assign_clean_names(entries)}
-    assert clean == {"c_A B": "c_AB", "c_a b": "c_ab_2", "c_a-b": "c_ab_3"}
+def test_clean_name_collisions_get_suffixes(spark):
+    df = spark.createDataFrame([("a b",), ("a-b",), ("A B",), ("ab_3",)], "c string")
+    clean = {r.feature_name: r.clean_name for r in fit_vocabulary(spark, {"t": df}).collect()}
+    assert clean == {"c_A B": "c_AB", "c_a b": "c_ab_2", "c_a-b": "c_ab_3", "c_ab_3": "c_ab_3_2", "c_nan": "c_nan"}
+
+
+def test_long_outputs_take_any_number_of_levels(spark):
+    df = spark.range(12_000).selectExpr("id % 2 AS SK_ID_CURR", "concat('v', id) AS NAME_CONTRACT_STATUS")
+    vocab = fit_vocabulary(spark, {"t": df})
+    assert vocab.count() == 12_001 and vocab.select("clean_name").distinct().count() == 12_001
+    with pytest.raises(ValueError, match="category levels"):
+        vocabulary_levels(vocab, "t")
+    stats = fx.card_status_indicator_stats(df)
+    assert stats.count() == 2 * 12_001 and stats.where("SUM = 1").count() == 12_000
 
 
 def test_vocabulary_has_null_level_last(spark):
