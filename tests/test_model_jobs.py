@@ -27,6 +27,14 @@ def test_selection_keeps_signal_and_serves_new_applicants(spark, tmp_path):
         model_jobs.select_features(labelled, ["sparse"], str(tmp_path / "none"))
 
 
+def test_linear_choice_stands_where_trees_cannot_split(spark, tmp_path):
+    # Thirty applicants made up for the test are too few for two leaves.
+    rows = [(i, i % 2, float(i % 2), 1.0) for i in range(30)]
+    labelled = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET long, signal double, constant double")
+    chosen = model_jobs.select_features(labelled, ["signal", "constant"], str(tmp_path / "run"), trees=2)
+    assert [tuple(r) for r in chosen.collect()] == [(1, "signal")]
+
+
 def test_default_model_separates_the_classes(spark, sf001):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
