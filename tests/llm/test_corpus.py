@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
 from riskfold.llm import bpe, lines, mixing, neardup, quality, sharding
 
