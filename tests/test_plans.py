@@ -1,6 +1,5 @@
 """Plan checks: feature recipes stay in the JVM and shuffle a bounded number of times."""
 
-import os
 
 import pytest
 
