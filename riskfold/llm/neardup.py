@@ -5,7 +5,9 @@ paths: each node chooses one or two sketch positions, and the document moves on
 to the child named by its value there.  Similar sets keep meeting, others part
 quickly.  Nodes that are small enough are compared exhaustively on the full
 sets; larger ones branch again.  Independent trees are repeated until a pair at
-the threshold is missed only with negligible probability.
+the threshold is missed only with negligible probability.  Sets that met in a
+large node and are still in different groups afterwards are joined exactly, on
+the rarest shingles of each.
 """
 
 from __future__ import annotations
@@ -39,6 +41,9 @@ SMALL = 400_000
 #: Sets that share a node at this level are alike in nearly all positions; large nodes are then dealt out.
 LAST_LEVEL = 12
 
+#: Counters by shingle hash that tell common shingles from rare ones.
+COUNTERS = 1 << 18
+
 _SALTS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -130,9 +135,13 @@ def _descend(rows: DataFrame, levels: int, trees: int = 0) -> DataFrame:
     return rows.mapInArrow(run, "id long, n_shingles long, node long")
 
 
-def small_nodes(sets: DataFrame, space: Workspace) -> DataFrame:
-    """Rows ``(node, id)`` of all small nodes that hold two sets or more, nodes with equal members once."""
-    members, found = _descend(sets, FIRST_LEVELS, TREES), []
+def small_nodes(sets: DataFrame, space: Workspace) -> tuple[DataFrame, DataFrame | None]:
+    """Rows ``(node, id)`` of all small nodes that hold two sets or more, nodes with equal members once.
+
+    The second table has the rows of the nodes that were large at first, if any:
+    deeper down, linked sets can part, so their links are not all found yet.
+    """
+    members, found, first_large = _descend(sets, FIRST_LEVELS, TREES), [], None
     for level in range(FIRST_LEVELS, LAST_LEVEL + 1):
         members = space.store(members, f"level{level}")
         nodes = (members.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("all")).where("n > 1")
@@ -142,6 +151,8 @@ def small_nodes(sets: DataFrame, space: Workspace) -> DataFrame:
         large = shared.where("NOT small")
         if large.isEmpty():
             break
+        if level == FIRST_LEVELS:
+            first_large = large.select("node", "id")
         if level == LAST_LEVEL:
             found.append(_dealt_out(large))
         else:
@@ -149,7 +160,11 @@ def small_nodes(sets: DataFrame, space: Workspace) -> DataFrame:
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)
-    # Different trees often bring the same few documents together; those are compared once.
+    return _distinct_nodes(out), first_large
+
+
+def _distinct_nodes(out: DataFrame) -> DataFrame:
+    """Different nodes often bring the same few documents together; those are compared once."""
     same = (out.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("id").cast("decimal(20)")).alias("h1"),
                                     F.sum(F.hash("id").cast("long")).alias("h2"))
             .groupBy("n", "h1", "h2").agg(F.min("node").alias("node")).select("node"))
@@ -161,6 +176,8 @@ def _dealt_out(large: DataFrame) -> DataFrame:
 
     The sets of a part are compared with each other and with the shared one,
     which ties the parts together; each tree deals its nodes out differently.
+    This groups families of near copies at little cost; links that it misses are
+    left to ``remaining_links``.
     """
     parts = F.ceil(2 * F.col("all") / SMALL)
     part = F.xxhash64("node", F.pmod(F.xxhash64("node", "id"), parts))
@@ -184,6 +201,82 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: st
     return nodes.hint("merge").join(texts, "id").groupBy("node").applyInArrow(compare, "u long, v long")
 
 
+def prefixes(shingles: np.ndarray, counts: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, int]:
+    """The rarest shingles of a set, one of which every linked set has among its own, and how many of them count as short.
+
+    Of two linked sets, the smaller one has a common shingle among its short
+    prefix and the larger one has it in its whole prefix.  This holds for any
+    order of shingles that all sets share, so ``counts`` may be rough.
+    """
+    n = len(shingles)
+    order = np.lexsort((shingles, counts[_counter(shingles)]))
+    whole, short = n + (-percent * n) // 100 + 1, n + (-2 * percent * n) // (100 + percent) + 1
+    return shingles[order[:whole]], short
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def remaining_links(docs: DataFrame, large: DataFrame, found: DataFrame, space: Workspace, id_col: str, text_col: str,
+                    percent: int = PERCENT) -> DataFrame | None:
+    """All links between sets of large nodes ``(node, id)`` that are in different components of ``found``; None if there are no such sets."""
+    labelled = large.join(found, "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
+    several = labelled.groupBy("node").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("node")
+    members = space.store(labelled.join(several, "node").select("id", "component").distinct(), "unsettled")
+    if members.isEmpty():
+        return None
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = space.store(texts.join(members, "id"), "unsettled_texts")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch.column("text"):
+                np.add.at(total, _counter(shingle_set(text.as_py())), 1)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["at"]] = counted["n"]
+    shared = docs.sparkSession.sparkContext.broadcast(counts)  # COUNTERS numbers, whatever the corpus
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text in enumerate(batch.column("text")):
+                shingles = shingle_set(text.as_py())
+                rarest, short = prefixes(shingles, shared.value, percent)
+                n, row = len(rarest), [batch.column(c)[i].as_py() for c in ("id", "component")]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rarest.view(np.int64)), *(pa.array(np.full(n, x, np.int64)) for x in (*row, len(shingles))), pa.array(np.arange(n) < short)],
+                    ["key", "id", "component", "size", "short"])
+
+    rows = space.store(texts.mapInArrow(keys, "key long, id long, component long, size long, short boolean"), "rarest")
+    return confirmed_links(texts, space.store(_distinct_nodes(_all_across(rows)), "across"), "id", "text", percent)
+
+
+def _all_across(rows: DataFrame) -> DataFrame:
+    """Small nodes ``(node, id)`` in which any two sets with a common key meet, if one has it as short and their components differ.
+
+    In a large group, either the sets with a short key or those outside the
+    largest component, whichever are fewer, meet all others: both sides are cut
+    into parts, and every part of one is put together with every part of the other.
+    """
+    by_component = rows.groupBy("key", "component").agg(F.sum("size").alias("size"), F.sum(F.when(F.col("short"), F.col("size")).otherwise(0)).alias("short"))
+    groups = (by_component.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("all"), F.sum("short").alias("short_size"),
+                                              F.max("size").alias("most"), F.max_by("component", F.struct("size", "component")).alias("largest"))
+              .where("n > 1 AND short_size > 0").withColumn("by_key", F.expr("short_size <= all - most"))
+              .withColumn("a", F.when(F.col("all") <= SMALL, 1).otherwise(F.ceil(2 * F.least("short_size", F.col("all") - F.col("most")) / SMALL)))
+              .withColumn("b", F.when(F.col("all") <= SMALL, 1).otherwise(F.ceil(2 * F.col("all") / SMALL))))
+    met = rows.join(groups.drop("n", "all", "short_size", "most"), "key").withColumn("first", F.expr("IF(by_key, short, component <> largest)"))
+    node = lambda i, j: F.xxhash64("key", i.cast("long"), j.cast("long")).alias("node")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n).cast("long") - 1)).alias("p")
+    part = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).alias("q")
+    second = met.select("key", "id", part("b"), every("a")).select(node(F.col("p"), F.col("q")), "id")
+    return met.where("first AND b > 1").select("key", "id", part("a"), every("b")).select(node(F.col("q"), F.col("p")), "id").unionByName(second)
+
+
 def components(links: DataFrame, space: Workspace) -> DataFrame:
     """The smallest id that each linked id reaches: rows ``(id, component)``.
 
@@ -219,8 +312,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = space.store(sketched(docs, id_col, text_col), "sketches")
     sets = space.store(rows.where("n_shingles > 0 AND id IS NOT NULL").groupBy("a", "b", "n_shingles", "sketch")
                        .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "sets")
-    nodes = space.store(small_nodes(sets.select("id", "n_shingles", "sketch"), space), "nodes")
-    found = components(confirmed_links(docs, nodes, id_col, text_col, percent), space)
+    nodes, large = small_nodes(sets.select("id", "n_shingles", "sketch"), space)
+    found = components(confirmed_links(docs, space.store(nodes, "nodes"), id_col, text_col, percent), space)
+    more = remaining_links(docs, large, found, space, id_col, text_col, percent) if large is not None else None
+    if more is not None:
+        found = components(found.select(F.col("component").alias("u"), F.col("id").alias("v")).unionByName(more), space)
     # Only sets with a copy or a link differ from the default, the document itself.
     classes = (sets.join(found, "id", "left").where("copies > 1 OR component IS NOT NULL")
                .select("a", "b", F.coalesce("component", "id").alias("component")))

@@ -73,6 +73,21 @@ def test_large_nodes_branch_and_are_dealt_out(docs, monkeypatch):
     assert got == brute_components(made_docs())
 
 
+def test_linked_pairs_in_a_large_family_just_below_the_threshold(spark, monkeypatch):
+    """Pages of one made-up form are 0.7 alike and not linked; every second one has a linked partner."""
+    monkeypatch.setattr(neardup, "SMALL", 1500)
+    monkeypatch.setattr(neardup, "LAST_LEVEL", 2)
+    form = " ".join(f"form{i}" for i in range(124))
+    own = lambda i, n: " ".join(f"own{i}x{j}" for j in range(n))
+    rows = [(i, f"{form} {own(i // 2, 14)} {own(1000 + i, 12 + i % 3)}") for i in range(160)]
+    rows += [(1000 + i, f"{form} {own(5000, 26)} {own(6000 + i, 1)}") for i in range(60)]  # near copies of one page
+    rows += [(2000 + i, own(9000, 2000) + f" end{i}") for i in range(2)]  # two texts that together are always large
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    want = brute_components(rows)
+    assert len({label for _, label, _ in want.values()}) == 82
+    assert {r[0]: tuple(r)[1:] for r in neardup.near_duplicates(docs).collect()} == want
+
+
 def test_near_duplicates_of_odd_tables(spark):
     assert neardup.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
     rows = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "A b c  d e f")], "doc_id long, text string")
