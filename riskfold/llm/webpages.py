@@ -46,6 +46,10 @@ AROUND_NAMES = re.compile(
     r"|navigation|newsletter|notice|popup|promo|related|reply|respond|search|share|sharing|sidebar|social|sponsor|sponsored|subscribe|widget)s?\b", re.I)
 
 
+#: Marks that an element of ``AROUND`` counts for; names count one each.
+BY_ELEMENT = 1 << 20
+
+
 class Block(NamedTuple):
     """A line of text with the path of its container and whether that only surrounds the article."""
 
@@ -55,13 +59,18 @@ class Block(NamedTuple):
 
 
 def blocks(page: str) -> list[Block]:
-    """The text blocks of a page in order, entities decoded and white space made single spaces."""
-    out, open_, parts, at = [], [("", "", False)], [], 0  # open containers: name, path, around
+    """The text blocks of a page in order, entities decoded and white space made single spaces.
+
+    Names of the containers around the main element, or around the articles with
+    the fewest marks if there is none, do not make it surroundings.
+    """
+    # Open containers: name, path, marks as surroundings, and the outermost main or article element with the marks around it.
+    out, open_, parts, at = [], [("", "", 0, None)], [], 0
 
     def end_block() -> None:
         text = " ".join("".join(parts).split())
         if text:
-            out.append(Block(open_[-1][1], open_[-1][2], text))
+            out.append((*open_[-1][1:], text))
         parts.clear()
 
     while tag := _TAG.search(page, at):
@@ -78,15 +87,22 @@ def blocks(page: str) -> list[Block]:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name in CONTAINERS and not tag[3].endswith("/"):
-            _, path, around = open_[-1]
+            _, path, marks, outermost = open_[-1]
             named = [" ".join(filter(None, x)) for x in _NAME.findall(tag[3])]
             inside = re.search(r"/(article|main)\b", path)
-            if name not in ("html", "body", "main"):
-                around = around or (name in AROUND and not (name == "header" and inside)) or any(map(AROUND_NAMES.search, named))
-            open_.append((name, f"{path}/{name}" + (f".{named[0].split()[0]}" if named and named[0].split() else ""), around))
+            if name in AROUND and not (name == "header" and inside):
+                marks += BY_ELEMENT
+            elif name not in ("html", "body", "main") and not (name == "article" and role(path) < 2):  # an article's names tell its topics
+                marks += any(map(AROUND_NAMES.search, named))
+            if name in ("article", "main") and not outermost:
+                outermost = name, marks
+            open_.append((name, f"{path}/{name}" + (f".{named[0].split()[0]}" if named and named[0].split() else ""), marks, outermost))
     parts.append(html.unescape(page[at:]))
     end_block()
-    return out
+    held = {outermost for _, _, outermost, _ in out if outermost and outermost[1] < BY_ELEMENT}
+    main = {x for x in held if x[0] == "main"}
+    free = main or {min(held, key=lambda x: x[1])} if held else set()
+    return [Block(path, marks > (outermost[1] if outermost in free else 0), text) for path, marks, outermost, text in out]
 
 
 def role(path: str) -> int:

@@ -20,6 +20,18 @@ def test_blocks_decode_and_keep_order():
     assert [b.text for b in got] == ["A&B cd", "e f", "g", "1 < 2", "h", "i", "tail"]
 
 
+@pytest.mark.parametrize("html", [
+    "<div class='content-sidebar-wrap'><main><article class='post'>{}</article></main><div class=sidebar>Side</div></div>",
+    "<div class='content-sidebar-wrap'><article class='post'>{}</article><div id=comments><article class=comment-body>Hi</article></div></div>",
+    "<main><article class='post category-social tag-search'>{}</article><div id=comments><article class=comment-body>Hi</article></div></main>",
+    "<article class='post category-social'>{}</article><div id=comments><article class=comment-body>Hi</article></div>",
+    "<article>{}</article><aside><article>Other</article></aside>",
+])
+def test_names_do_not_exclude_the_article(html):
+    page = html.format("<p>Story</p><div class=share>Share</div><p>ends</p>")
+    assert webpages.fill_of_slot(page, None, None) == "Story ends"
+
+
 def test_main_texts(spark):
     article = "<article><header><h1>Head {0}</h1></header><p>Same line</p><p>Own &eacute; {0}</p><div class='comments'>hi</div><form>f</form></article>"
     rows = [(i, f"http://a.example/{i}", page(i, article.format(i)), "x") for i in range(6)]
