@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm import bpe, licences, lines, mixing, neardup, neighbours, quality, resampling, sharding, warc, webpages
+from riskfold.llm import bpe, licences, lines, mixing, neardup, neighbours, ngramjoin, quality, resampling, sharding, warc, webpages
 from riskfold.session import new_run_dir
 
 SHARDS = 40
@@ -98,6 +98,11 @@ def find_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows.select("doc_id", F.array_sort(F.array_distinct("statements.family")).alias("families"), "statements")
 
 
+def join_alike_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The component of every document over links of at least 85 percent common four-word runs."""
+    return ngramjoin.join_sets(table(spark, sf_dir, "documents"))
+
+
 def resample_towards_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weight and score of every document, and the rank of the tenth drawn for its likeness to the benchmark texts."""
     return resampling.resample(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))

@@ -94,13 +94,13 @@ def window_hashes(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
     return mix(total)
 
 
-def shingle_set(data: bytes | None) -> np.ndarray:
-    """Sorted distinct hashes of the lower-cased five-word runs of a text.
+def shingle_set(data: bytes | None, size: int = SHINGLE) -> np.ndarray:
+    """Sorted distinct hashes of the lower-cased runs of ``size`` words (five by default) of a text.
 
-    A text of one to four words has one element, its whole word sequence; a
-    text without words (or a null one) has none.
+    A text of fewer words has one element, its whole word sequence; a text
+    without words (or a null one) has none.
     """
     words = word_hashes(data or b"", fold_case=True)
-    if 0 < len(words) < SHINGLE:
+    if 0 < len(words) < size:
         return window_hashes(words, len(words)) + np.uint64(len(words))
-    return np.unique(window_hashes(words))
+    return np.unique(window_hashes(words, size))
