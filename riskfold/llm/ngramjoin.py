@@ -31,7 +31,13 @@ PERCENT = 85
 SIZE = 4
 
 #: Parts that the global order is cut into.
-FRAGMENTS = 8
+FRAGMENTS = 4
+
+#: Rounds in which sets meet only the leaders of their groups.
+LEADERS = 2
+
+#: Sets are dealt into parts of about this many n-grams to be compared.
+PART_GRAMS = 1_000_000
 
 #: Share of a set, beyond the least prefix, in which rare n-grams are told from shared ones first.
 MARGIN = 15
@@ -103,20 +109,52 @@ def segments(ordered: DataFrame, fragments: int) -> DataFrame:
     return ordered.selectExpr("id", f"posexplode(array({', '.join(parts)})) AS (fragment, grams)").where("size(grams) > 0")
 
 
-def linked(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+def common_grams(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """The n-grams in common of each pair ``(u, v, both)`` among the segments ``(id, grams)`` of one fragment."""
+    order = np.argsort(sets.column("id").to_numpy())
+    grams = sets.column("grams").combine_chunks().take(pa.array(order))
+    ids, ends = sets.column("id").to_numpy()[order], np.cumsum(grams.value_lengths().to_numpy())
+    codes = np.unique(grams.flatten().to_numpy(), return_inverse=True)[1]
+    of_u, of_v = pairs.column("u").to_numpy(), pairs.column("v").to_numpy()
+    # A set without n-grams in this fragment has nothing in common here.
+    here = np.flatnonzero(np.isin(of_u, ids) & np.isin(of_v, ids))
+    here = here[np.argsort(of_u[here], kind="stable")]
+    first, second = np.searchsorted(ids, of_u[here]), np.searchsorted(ids, of_v[here])
+    starts, mark, common = np.r_[0, ends[:-1]], np.zeros(len(codes) + 1, bool), np.zeros(len(here), np.int64)
+    bounds = np.r_[np.flatnonzero(np.diff(first, prepend=-1)), len(first)]
+    for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        own = codes[starts[first[low]] : ends[first[low]]]
+        mark[own] = True
+        for at in range(low, high, 1000):
+            others = second[at : min(at + 1000, high)]
+            lengths = ends[others] - starts[others]
+            before = np.cumsum(lengths) - lengths
+            common[at : at + len(others)] = np.add.reduceat(mark[codes[np.repeat(starts[others] - before, lengths) + np.arange(lengths.sum())]], before, dtype=np.int64)
+        mark[own] = False
+    met = common > 0
+    return pairs.select(["u", "v", "both"]).take(pa.array(here[met])).append_column("common", pa.array(common[met]))
+
+
+def linked(pairs: DataFrame, parts: DataFrame, percent: int, fragments: int, deal: int) -> DataFrame:
     """Those of the pairs ``(u, v, both)`` that link; ``both`` is the sum of their sizes.
 
-    Every fragment gives its own count of common n-grams; the counts are summed per pair.
+    Every fragment gives its own count of common n-grams; the counts are summed
+    per pair.  Both sides are dealt into ``deal`` parts, so no task gets many
+    sets, and a set is sent at most so many times, however many partners it has.
     """
-    second = pairs.join(parts.select(F.col("id").alias("v"), "fragment", F.col("grams").alias("of_v")), "v")
-    met = second.join(parts.select(F.col("id").alias("u"), "fragment", F.col("grams").alias("of_u")), ["u", "fragment"])
-    partial = met.select("u", "v", "both", F.size(F.array_intersect("of_u", "of_v")).alias("common"))
+    part = lambda c: F.pmod(F.xxhash64(c), F.lit(deal))
+    pairs = pairs.withColumn("cell", part("u") * deal + part("v"))
+    members = pairs.select(F.col("cell").alias("of"), F.explode(F.array("u", "v")).alias("id")).distinct().join(parts, "id")
+    everywhere = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(fragments - 1))))
+    partial = everywhere.groupBy("cell", "fragment").cogroup(members.withColumnRenamed("fragment", "at").groupBy("of", "at")).applyInArrow(
+        common_grams, "u long, v long, both long, common long")
     return partial.groupBy("u", "v", "both").agg(F.sum("common").alias("common")).where(f"100 * common >= {percent} * (both - common)").select("u", "v")
 
 
 def all_links(ordered: DataFrame, percent: int, fragments: int, space: Workspace) -> DataFrame:
     """The component ``(id, component)`` of every set that has a link."""
     parts = space.store(segments(ordered, fragments), "segments")
+    deal = (ordered.agg(F.sum(F.size("grams"))).first()[0] or 0) // PART_GRAMS + 4
     # Of two linked sets, both have their first common n-gram at one of these places; n-grams of one set alone come first.
     rarest = f"slice(grams, 1, greatest(0, CAST(size(grams) - ({percent} * n + 99) DIV 100 + 1 AS int)))"
     keys = ordered.selectExpr("id", "n", "size(grams) AS shared", f"posexplode({rarest}) AS (place, g)")
@@ -125,9 +163,11 @@ def all_links(ordered: DataFrame, percent: int, fragments: int, space: Workspace
     found, links, last, turn = None, None, False, 0
     while True:
         turn += 1
+        # At first groups with much the same members have the same leader, later on each has its own.
+        drawn = F.xxhash64("id") if turn == 1 else F.xxhash64("id", "gram")
         at = keys.withColumn("component", F.col("id")) if found is None else keys.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
         unsettled = at.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.min_by(F.struct("id", "n", "component"), F.xxhash64("id", F.lit(turn))).alias("leader")).where("low < high")
+                                           F.min_by(F.struct("id", "n", "component"), drawn).alias("leader")).where("low < high")
         if last:
             other = at.join(unsettled.select("gram"), "gram")
             u = other.select("gram", *(F.col(c).alias(f"{c}_u") for c in ("id", "n", "component", "rest")))
@@ -137,14 +177,14 @@ def all_links(ordered: DataFrame, percent: int, fragments: int, space: Workspace
         else:
             leader = unsettled.select("gram", *(F.col(f"leader.{c}").alias(f"{c}_u") for c in ("id", "n", "component")))
             pairs = at.join(leader, "gram").where(f"component_u <> component AND {alike}").select(F.col("id_u").alias("u"), F.col("id").alias("v"), F.expr("n + n_u AS both"))
-        new = space.store(linked(space.store(pairs.distinct(), "pairs"), parts, percent), "linked")
+        new = space.store(linked(space.store(pairs.distinct(), "pairs"), parts, percent, fragments, deal), "linked")
         nothing = new.isEmpty()
         if not nothing:
             links = new if links is None else links.unionByName(new)
             found = components(links, space)
         if last:
             return found
-        last = nothing
+        last = nothing or turn == LEADERS
 
 
 def join_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SIZE, percent: int = PERCENT,
