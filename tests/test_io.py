@@ -71,6 +71,18 @@ def test_malformed_numbers_are_reported(spark, tmp_path):
         read_extract_csv(spark, str(folder), schema_of("bureau")).collect()
 
 
+def test_only_plain_numbers_are_numbers(spark, tmp_path):
+    from riskfold.sources.delimited import read_extract_fields
+    from riskfold.sources.tables import schema_of
+
+    wrong = ["12d", "5f", "0x1p3", "NAN", "1e", "--1", "1,5", "."]
+    right = {"12": 12.0, "-.5": -0.5, "+1.": 1.0, " 2E-3 ": 0.002, "inf": float("inf"), "-Infinity": float("-inf")}
+    (tmp_path / "a.csv").write_text("SK_ID_CURR;AMT_CREDIT_SUM\n" + "".join(f"{i};{t}\n" for i, t in enumerate([*wrong, *right])))
+    rows = read_extract_fields(spark, str(tmp_path), schema_of("bureau"), ";").orderBy("SK_ID_CURR").collect()
+    assert [r["malformed"][0]["text"] for r in rows[: len(wrong)]] == wrong
+    assert [r["AMT_CREDIT_SUM"] for r in rows[len(wrong) :]] == list(right.values())
+
+
 def test_csv_and_parquet_copies_load_alike(spark, sf001, tmp_path):
     from riskfold.sources.delimited import read_extract_csv
     from riskfold.sources.tables import schema_of

@@ -1,5 +1,6 @@
 """The model jobs end to end: what they select, store and apply."""
 
+import math
 import random
 
 import pytest
@@ -38,10 +39,10 @@ def test_linear_choice_stands_where_trees_cannot_split(spark, tmp_path):
 def test_default_model_separates_the_classes(spark, sf001):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    scored = model_jobs.train_default_model(spark, sf001).join(read_table(spark, sf001, "application_train").select("SK_ID_CURR", "TARGET"), "SK_ID_CURR")
+    scored = model_jobs.train_default_model(spark, sf001, trees=12).join(read_table(spark, sf001, "application_train").select("SK_ID_CURR", "TARGET"), "SK_ID_CURR")
     area = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="TARGET").evaluate(scored)
-    mean = scored.agg(F.avg("probability")).first()[0]
-    assert area >= 0.6 and 0.25 <= mean <= 0.75
+    means = [r[0] for r in scored.groupBy("TARGET").agg(F.avg("probability")).select("avg(probability)").collect()]
+    assert area >= 0.6 and 0.45 <= sum(means) / 2 <= 0.55
 
 
 def test_new_applicants_are_scored_by_the_saved_model(spark, tmp_path):
@@ -54,6 +55,34 @@ def test_new_applicants_are_scored_by_the_saved_model(spark, tmp_path):
         assert r.trained == (r.SK_ID_CURR < 400) and r.prediction == int(r.SK_ID_CURR % 4 == 0) == int(r.probability >= 0.4)
 
 
+def made_up_applicants(spark):
+    """Applicants made up for the tests, the last 30 without a label."""
+    rnd = random.Random(4)
+    rows = [(i, int(rnd.random() < 0.3) if i < 300 else None, rnd.gauss(0, 1), None if i % 9 == 0 else float("inf") if i == 5 else rnd.random()) for i in range(330)]
+    return spark.createDataFrame(rows, "SK_ID_CURR long, TARGET long, a double, b double")
+
+
+def test_published_tables_are_scored_as_before_publishing(spark, tmp_path):
+    ready = made_up_applicants(spark)
+    before = {r.SK_ID_CURR: (r.probability, r.prediction) for r in model_jobs.train_and_score(ready, str(tmp_path / "run"), trees=4).collect()}
+    paths = model_jobs.write_model_tables(ready.select("SK_ID_CURR", F.lit("x;\"y").alias("extra"), "b", "TARGET", "a"), str(tmp_path / "text"), "|")
+    scored = model_jobs.score_published_tables(spark, paths, str(tmp_path / "run/model"), str(tmp_path / "scores"), sep="|")
+    assert scored.columns == ["SK_ID_CURR", "TARGET", "probability", "prediction"]
+    assert {r.SK_ID_CURR: (r.probability, r.prediction) for r in scored.collect()} == before
+    assert scored.where("TARGET IS NULL").count() == 30
+    short = model_jobs.write_model_tables(ready.drop("b"), str(tmp_path / "short"))
+    with pytest.raises(ValueError, match="has no column b"):
+        model_jobs.score_published_tables(spark, short, str(tmp_path / "run/model"), str(tmp_path / "none"))
+
+
+def test_explanations_add_up_to_the_scores(spark, tmp_path):
+    rows = model_jobs.explain_scores(made_up_applicants(spark), str(tmp_path / "run"), trees=4)
+    sums = rows.groupBy("SK_ID_CURR").agg(F.sum("phi").alias("phi"), F.first("base").alias("base"), F.first("probability").alias("p")).collect()
+    assert len(sums) == 330 and rows.select("base").distinct().count() == 1
+    for r in sums:
+        assert r.base + r.phi == pytest.approx(math.log(r.p / (1 - r.p)), abs=1e-9)
+
+
 def test_linear_selection_stores_the_kept_features(spark, sf001):
     weights = model_jobs.l1_svm_select(spark, sf001, c=1.0).collect()
     assert any(r.kept for r in weights) and all(r.kept == (abs(r.weight) >= 1e-5) for r in weights)
