@@ -147,8 +147,11 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     """
     spark = docs.sparkSession
     line = docs.select(F.explode(F.split(F.col(text_col), "\n")).alias("line")).where(F.length("line").between(1, 2000))
-    sample = [r["line"] for r in line.orderBy(F.xxhash64("line"), "line").limit(PARAGRAPHS).collect()]
-    rows = training_rows(list(dict.fromkeys(sample)))
+    # Only lines below a hash bound are sorted: about twice as many as needed, however large the corpus.
+    share = min(1.0, 2 * PARAGRAPHS / max(1, line.agg(F.approx_count_distinct("line")).first()[0]))
+    few = line.where(F.xxhash64("line") / 2.0**64 + 0.5 <= share).distinct()
+    sample = [r["line"] for r in few.orderBy(F.xxhash64("line"), "line").limit(PARAGRAPHS).collect()]
+    rows = training_rows(sample)
     random.Random(1).shuffle(rows)
     held, used = rows[: len(rows) // 5], rows[len(rows) // 5 :]
     data = spark.createDataFrame([(float(label), _vector(text)) for label, text in used], ["label", "features"]).repartition(4)
