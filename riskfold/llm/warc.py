@@ -113,7 +113,7 @@ def write(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z", sha
     sizes = space.store(pages.select(key.alias("key"), (F.coalesce(F.octet_length("html"), F.lit(0)) + 500).cast("long").alias("size")), "sizes")
     shards = int((sizes.agg(F.sum("size")).first()[0] or 0) // shard_bytes) + 1
     sorted_rows = (rows.withColumn("shard", range_of("key", splitters(sizes, "key", "size", shards, 0.01)))
-                   .repartition(shards, "shard").sortWithinPartitions("shard", "key", "url", "sha1"))
+                   .repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "key", "url", "sha1"))
     attempt_folder = f"{folder.rstrip('/')}/.writing-{uuid.uuid4().hex}"
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
