@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from riskfold.plans import explain_jobs, feature_jobs, model_jobs, profile_jobs, request_jobs
@@ -30,6 +31,7 @@ JOBS = [
     "score_requests_stream", "scoring_monitor_hourly", "train_default_model", "l1_svm_select",
     "prepare_model_dataset", "publish_model_tables", "load_csv_extracts",
     "applicant_drift", "threshold_evaluation", "train_score_from_histories", "request_new_applicants",
+    "explain_history_scores",
 ]
 
 
@@ -41,22 +43,42 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}; use --list")
 
 
+def parameters(job, settings: list[str]) -> dict[str, int | float | str]:
+    """Keyword arguments of a job from ``name=value`` texts; unknown names are refused."""
+    known = list(inspect.signature(job).parameters)[2:]
+    out = {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in known:
+            raise SystemExit(f"{job.__name__} has no parameter {name!r}; it takes {', '.join(known) or 'none'}")
+        for kind in (int, float, str):
+            try:
+                out[name] = kind(text)
+                break
+            except ValueError:
+                continue
+    return out
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="riskfold", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("base_dir", nargs="?")
     parser.add_argument("output_dir", nargs="?")
     parser.add_argument("--list", action="store_true", help="list the job names")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="set a parameter of the job, such as c=0.1")
     args = parser.parse_args(argv)
     if args.list:
         print("\n".join(JOBS))
         return 0
     if not (args.job and args.base_dir and args.output_dir):
         parser.error("job, base_dir and output_dir are required")
+    job = find_job(args.job)
+    settings = parameters(job, args.set)
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"riskfold-{args.job}").getOrCreate()
-    find_job(args.job)(spark, args.base_dir).write.parquet(args.output_dir)
+    job(spark, args.base_dir, **settings).write.parquet(args.output_dir)
     return 0
 
 
