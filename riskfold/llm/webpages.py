@@ -6,6 +6,11 @@ same occurrence vector (how often each page has them) come from the same piece
 of the template and form an equivalence class.  Classes that are large and
 frequent enough and lie inside one another make up the template; what it leaves
 open are slots.  The slot that holds the article is extracted from every page.
+
+Pages of a host whose text lies mostly in the same container share a layout, and
+each layout gets a template of its own.  Inside an article whole containers are
+tokens: a notice that the articles repeat is template, while headings and
+paragraphs that stand in the article itself are its text, repeated or not.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,9 +29,12 @@ from pyspark.sql import functions as F
 
 from riskfold.llm.tables import Workspace
 
-#: A class belongs to a template if it has this many tokens and fills this share of at least so many pages.
+#: A class belongs to a template if it has this many tokens and fills this share of at least so many pages of a layout.
 MIN_TOKENS, MIN_SHARE, MIN_PAGES = 2, 0.5, 4
 
+#: Different texts that the pages with a token must have besides it, or they are copies of one page.
+MIN_OTHERS = 3
+
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"<]*"|'[^'<]*'|["'])*+)>|<[!?/][^>]*>""", re.S)
 _NAME = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -51,11 +59,15 @@ BY_ELEMENT = 1 << 20
 
 
 class Block(NamedTuple):
-    """A line of text with the path of its container and whether that only surrounds the article."""
+    """A line of text with the path of its container and whether that only surrounds the article.
+
+    ``within`` has the number and path of each container that holds the line inside its article or main element.
+    """
 
     path: str
     around: bool
     text: str
+    within: tuple[tuple[int, str], ...] = ()
 
 
 def blocks(page: str) -> list[Block]:
@@ -64,8 +76,9 @@ def blocks(page: str) -> list[Block]:
     Names of the containers around the main element, or around the articles with
     the fewest marks if there is none, do not make it surroundings.
     """
-    # Open containers: name, path, marks as surroundings, and the outermost main or article element with the marks around it.
-    out, open_, parts, at = [], [("", "", 0, None)], [], 0
+    # Open containers: name, path, marks as surroundings, the outermost main or article element with the marks around it,
+    # and the containers inside the innermost one.
+    out, open_, parts, at = [], [("", "", 0, None, ())], [], 0
 
     def end_block() -> None:
         text = " ".join("".join(parts).split())
@@ -87,7 +100,7 @@ def blocks(page: str) -> list[Block]:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name in CONTAINERS and not tag[3].endswith("/"):
-            _, path, marks, outermost = open_[-1]
+            _, path, marks, outermost, within = open_[-1]
             named = [" ".join(filter(None, x)) for x in _NAME.findall(tag[3])]
             inside = re.search(r"/(article|main)\b", path)
             if name in AROUND and not (name == "header" and inside):
@@ -96,13 +109,16 @@ def blocks(page: str) -> list[Block]:
                 marks += any(map(AROUND_NAMES.search, named))
             if name in ("article", "main") and not outermost:
                 outermost = name, marks
-            open_.append((name, f"{path}/{name}" + (f".{named[0].split()[0]}" if named and named[0].split() else ""), marks, outermost))
+            path += f"/{name}" + (f".{named[0].split()[0]}" if named and named[0].split() else "")
+            within = () if name in ("article", "main") or not outermost else (*within, (at, path))
+            open_.append((name, path, marks, outermost, within))
     parts.append(html.unescape(page[at:]))
     end_block()
-    held = {outermost for _, _, outermost, _ in out if outermost and outermost[1] < BY_ELEMENT}
+    held = {outermost for _, _, outermost, _, _ in out if outermost and outermost[1] < BY_ELEMENT}
     main = {x for x in held if x[0] == "main"}
     free = main or {min(held, key=lambda x: x[1])} if held else set()
-    return [Block(path, marks > (outermost[1] if outermost in free else 0), text) for path, marks, outermost, text in out]
+    return [Block(path, marks > (outermost[1] if outermost in free else 0), text, within)
+            for path, marks, outermost, within, text in out]
 
 
 def role(path: str) -> int:
@@ -134,11 +150,11 @@ def article_slot(sizes: dict[str, int]) -> str:
 
 
 def deduce_template(tokens: pd.DataFrame) -> tuple[str, list[int]]:
-    """The article's slot and the constant texts of one host, from its frequent tokens.
+    """The article's slot and the constant texts of one layout, from its frequent tokens.
 
     Tokens have a ``path``, a ``text`` hash (0 for the container itself), their
-    occurrence vector as a ``vector`` hash, the number of ``pages`` with them,
-    the characters ``n`` of text that they cover, and ``around``.
+    occurrence vector as a ``vector`` hash, the characters ``n`` of text that
+    they cover, and ``around``.
     """
     sizes = tokens.groupby("vector")["path"].transform("size")
     valid = tokens[sizes >= MIN_TOKENS]
@@ -151,67 +167,108 @@ def deduce_template(tokens: pd.DataFrame) -> tuple[str, list[int]]:
     return article_slot({p: int(n) for p, n in slots.items() if n > 0}), sorted(constant["text"].tolist())
 
 
-def _text_hash(block: Block) -> int:
-    return int.from_bytes(hashlib.blake2b(f"{block.path}\n{block.text}".encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
+def _hash(*parts: str) -> int:
+    return int.from_bytes(hashlib.blake2b("\n".join(parts).encode(errors="replace"), digest_size=8).digest(), "big", signed=True) or 1
+
+
+def text_tokens(page: list[Block]) -> tuple[list[list[int]], dict[tuple[str, int], list[int]], Counter]:
+    """The hashes of the text tokens that each block is part of, and the blocks and the number of each token ``(path, hash)``.
+
+    Outside articles every block is a token.  Inside, a container with all its text is one.
+    """
+    of_block: list[list[int]] = [[] for _ in page]
+    blocks_of: dict[tuple[str, int], list[int]] = defaultdict(list)
+    held: dict[tuple[int, str], list[int]] = defaultdict(list)
+    times: Counter = Counter()
+    for i, block in enumerate(page):
+        for container in block.within:
+            held[container].append(i)
+        if not role(block.path):
+            held[-i - 1, block.path].append(i)
+    for (_, path), own in held.items():
+        token = path, _hash(path, *(page[i].text for i in own))
+        blocks_of[token] += own
+        times[token] += 1
+        for i in own:
+            of_block[i].append(token[1])
+    return of_block, blocks_of, times
+
+
+def parse(page: str | None) -> dict:
+    """A page's ``layout``, its ``blocks`` that may belong to the article, and its ``tokens``."""
+    found = blocks(page or "")
+    of_block, blocks_of, times = text_tokens(found)
+    sizes, below, around = Counter(), Counter(), {("", 0): False}
+    for block in found:
+        if not block.around:
+            sizes[block.path] += len(block.text)
+        below[block.path, 0] += len(block.text)
+        for i, c in enumerate(block.path + "/"):
+            if c == "/":
+                token = block.path[:i], 0
+                around[token] = block.around and token[0] == block.path or around.get(token, False)
+    for token, own in blocks_of.items():
+        around[token], below[token] = all(found[i].around for i in own), sum(len(found[i].text) for i in own)
+    # The longest texts tell whether two pages with a token are copies; a token's own text can't.
+    longest = sorted((i for i, b in enumerate(found) if not b.around), key=lambda i: (-len(found[i].text), i))
+    marks = [_hash(found[i].text) & 63 for i in longest[:20]]
+    rows = []
+    for token in around:
+        own = set(blocks_of.get(token, ()))
+        others = [m for i, m in zip(longest, marks, strict=False) if i not in own][:2] + [None, None]
+        rows.append({"path": token[0], "text": token[1], "times": times[token] or 1, "n": below[token], "around": around[token],
+                     "first": others[0], "second": others[1]})
+    return {"layout": min(sizes, key=lambda p: (-sizes[p], p), default=""), "tokens": rows,
+            "blocks": [{"path": b.path, "text": b.text, "tokens": t} for b, t in zip(found, of_block, strict=True) if not b.around]}
+
+
+BLOCKS = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("tokens", pa.list_(pa.int64()))]))
+TOKENS = pa.list_(pa.struct([("path", pa.string()), ("text", pa.int64()), ("times", pa.int64()), ("n", pa.int64()), ("around", pa.bool_()),
+                             ("first", pa.int32()), ("second", pa.int32())]))
+PARSED = ("layout string, blocks array<struct<path: string, text: string, tokens: array<long>>>, "
+          "tokens array<struct<path: string, text: long, times: long, n: long, around: boolean, first: int, second: int>>")
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """Per host with enough pages: ``host``, ``slot`` and ``constants``, from rows ``(host, page, html)``.
+    """Per layout with enough pages: ``host``, ``layout``, ``slot`` and ``constants``, from parsed pages.
 
-    Only tokens on at least half of a host's pages are gathered, which are at
+    Only tokens on at least half of a layout's pages are gathered, which are at
     most twice as many as an average page has.
     """
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for host, page, text in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html")), strict=True):
-                counts, sizes, around = Counter({("", 0): 1}), Counter(), {("", 0): False}
-                for block in blocks(text or ""):
-                    own = [(block.path[:i], 0) for i, c in enumerate(block.path + "/") if c == "/" and i]
-                    sizes[block.path, 0] += len(block.text)
-                    if not role(block.path):  # an article's own text is never part of the template
-                        own.append((block.path, _text_hash(block)))
-                        sizes[own[-1]] += len(block.text)
-                    for token in own:
-                        counts[token] += 1
-                        around[token] = block.around and token[0] == block.path or around.get(token, False)
-                rows += [{"host": host, "page": page, "path": p, "text": t, "times": n if t else 1, "n": sizes[p, t], "around": around[p, t]}
-                         for (p, t), n in counts.items()]
-            yield pa.RecordBatch.from_pylist(rows, schema=TOKEN)
-
-    found = (pages.mapInArrow(tokens, "host string, page long, path string, text long, times long, n long, around boolean")
-             .groupBy("host", "path", "text").agg(F.count(F.lit(1)).alias("pages"), F.sum(F.xxhash64("page", "times").cast("decimal(20)")).cast("string").alias("vector"),
-                                                  F.sum("n").alias("n"), F.max("around").alias("around")))
-    found = Workspace(pages.sparkSession, "templates").store(found.where(f"pages >= {MIN_PAGES}"), "tokens")
-    totals = found.where("path = ''").select(F.col("host").alias("of"), F.col("pages").alias("all"))
-    frequent = found.join(totals, F.col("host").eqNullSafe(F.col("of"))).where((F.col("pages") >= MIN_SHARE * F.col("all")) & (F.col("path") != ""))
+    bits = lambda mark: F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col(mark))))
+    found = (pages.select("host", "layout", "page", F.inline("tokens")).groupBy("host", "layout", "path", "text")
+             .agg(F.count(F.lit(1)).alias("pages"), F.sum(F.xxhash64("page", "times").cast("decimal(20)")).cast("string").alias("vector"),
+                  F.sum("n").alias("n"), F.max("around").alias("around"), F.greatest(bits("first"), bits("second")).alias("others")))
+    found = Workspace(pages.sparkSession, "templates").store(found.where(f"pages >= {MIN_PAGES} AND (text = 0 OR others >= {MIN_OTHERS})"), "tokens")
+    totals = found.where("path = ''").select("host", "layout", F.col("pages").alias("all"))
+    frequent = found.join(totals, ["host", "layout"]).where((F.col("pages") >= MIN_SHARE * F.col("all")) & (F.col("path") != ""))
 
     def deduce(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         slot, constants = deduce_template(part)
-        return pd.DataFrame({"host": [key[0]], "slot": [slot], "constants": [constants]})
+        return pd.DataFrame({"host": [key[0]], "layout": [key[1]], "slot": [slot], "constants": [constants]})
 
-    return frequent.groupBy("host").applyInPandas(deduce, "host string, slot string, constants array<long>")
+    return frequent.groupBy("host", "layout").applyInPandas(deduce, "host string, layout string, slot string, constants array<long>")
 
 
-TOKEN = pa.schema([("host", pa.string()), ("page", pa.int64()), ("path", pa.string()), ("text", pa.int64()), ("times", pa.int64()),
-                   ("n", pa.int64()), ("around", pa.bool_())])
+def fill_of_slot(page: str | None, slot: str | None, constants: list[int] | None) -> str:
+    """The text in the article's slot of a page, without constant texts of the template."""
+    return fill(parse(page)["blocks"], slot, constants)
 
 
-def fill_of_slot(page: str | None, slot: str | None, constants: list[int] | None) -> str:
-    """The text in the article's slot, without constant texts of the template.
+def fill(own: list[dict], slot: str | None, constants: list[int] | None) -> str:
+    """The text in the article's slot, from the parsed blocks of a page.
 
-    A page that lacks the slot, or whose host has no template, is its own
+    A page that lacks the slot, or whose layout has no template, is its own
     template: all its texts are slots.
     """
-    own = [b for b in blocks(page or "") if not b.around]
     known = set(constants or ())
-    own = [b for b in own if role(b.path) or not known or _text_hash(b) not in known]
-    inside = lambda path: [b.text for b in own if b.path == path or b.path.startswith(f"{path}/")]
+    own = [b for b in own if known.isdisjoint(b["tokens"])]
+    inside = lambda path: [b["text"] for b in own if b["path"] == path or b["path"].startswith(f"{path}/")]
     texts = inside(slot) if slot else []
     if not texts:
         sizes: Counter = Counter()
         for b in own:
-            sizes[b.path] += len(b.text)
+            sizes[b["path"]] += len(b["text"])
         texts = inside(article_slot(sizes))
     return " ".join(texts)
 
@@ -219,18 +276,34 @@ def fill_of_slot(page: str | None, slot: str | None, constants: list[int] | None
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: its id, its url and ``text``, the article, empty if there is none.
 
-    Null html counts as empty and null urls as one host.  Text inside an article
-    is kept whole, even if other pages repeat it.
+    Null html counts as empty and null urls as one host.  Headings and
+    paragraphs of an article are kept, even if other pages repeat them; a
+    container inside it goes if most pages of the layout have it with the same
+    text.  Pages that are copies of one another make no template.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).alias("html"))
-    found = Workspace(pages.sparkSession, "templates").store(templates(rows.select("host", F.xxhash64("id", "url").alias("page"), "html")), "templates")
-    joined = rows.join(found, "host", "left").select("id", "url", "html", "slot", "constants")
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), F.xxhash64(id_col, url_col).alias("page"),
+                        F.col(html_col).alias("html"))
+
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
+                found = [parse(page.as_py()) for page in part.column("html")]
+                columns = [pa.array([f[name] for f in found], kind) for name, kind in (("layout", pa.string()), ("blocks", BLOCKS), ("tokens", TOKENS))]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in KEYS), *columns], [*KEYS, "layout", "blocks", "tokens"])
+
+    kind, space = rows.schema["id"].dataType.simpleString(), Workspace(pages.sparkSession, "pages")
+    stored = space.store(rows.mapInArrow(parsed, f"id {kind}, url string, host string, page long, {PARSED}"), "parsed")
+    joined = stored.join(space.store(templates(stored), "templates"), ["host", "layout"], "left").select("id", "url", "blocks", "slot", "constants")
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [fill_of_slot(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("html", "slot", "constants")), strict=True)]
+            texts = [fill(*(value.as_py() for value in row)) for row in zip(*(batch.column(c) for c in ("blocks", "slot", "constants")), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
-    kind = rows.schema["id"].dataType.simpleString()
-    return joined.mapInArrow(fill, f"id {kind}, url string, text string").toDF(id_col, url_col, "text")
+    return joined.mapInArrow(filled, f"id {kind}, url string, text string").toDF(id_col, url_col, "text")
+
+
+#: Columns that parsing passes on.
+KEYS = ["id", "url", "host", "page"]

@@ -47,6 +47,26 @@ def test_main_texts(spark):
     assert webpages.main_texts(docs.limit(0)).count() == 0
 
 
+def test_templates_decide_without_telling_names(spark, monkeypatch):
+    """Made-up pages in three layouts whose notices stand inside the articles, in elements that no name gives away."""
+    note = "<div class=x1><p>Prices exclude taxes</p><p>Call us</p></div>"
+    layout = ["<article>{0}" + note + "{1}</article>", "<div class=two><main>{0}{1}" + note + "</main></div>",
+              "<div class=three><div><p>Our opening hours</p></div><div class=z9>{0}{1}</div></div>"]
+    rows = [(i, f"http://h.example/{i}", layout[i % 3].format(f"<h1>Title {i}</h1><p>Always the same</p>" if i % 3 < 2 else f"<p>Title {i}</p>",
+                                                            f"<p>Own story number {i} is longer than the rest</p><ul><li>{i}</li></ul>")) for i in range(30)]
+    # Copies of one article do not make a template of its table.
+    copied = "<article><h1>Copied</h1><p>A text that has many copies</p><table><tr><td>Cell</td></tr></table></article>"
+    rows += [(i, f"http://copies.example/{i}", copied) for i in range(40, 48)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    got = {r["page_id"]: r["text"] for r in webpages.main_texts(pages).collect()}
+    same = lambda i: " Always the same" if i % 3 < 2 else ""
+    want = {i: f"Title {i}{same(i)} Own story number {i} is longer than the rest {i}" for i in range(30)}
+    assert got == want | {i: "Copied A text that has many copies Cell" for i in range(40, 48)}
+    monkeypatch.setattr(webpages, "MIN_PAGES", 1000)
+    without = {r["page_id"]: r["text"] for r in webpages.main_texts(pages).collect()}
+    assert all("Prices exclude taxes Call us" in without[i] for i in range(30) if i % 3 < 2)
+
+
 @pytest.mark.parametrize("file_bytes", [1 << 20, 400])
 def test_archive_round_trip(spark, tmp_path, file_bytes):
     rows = [(i, f"http://h/{i}", "copy" if i % 3 == 0 else f"page {i} é" * (i % 5), "x") for i in range(40)]
