@@ -5,24 +5,26 @@ group (a source, and any further attribute that is constrained) contributes
 its target number of words while the rates stay as close as possible to one
 common rate.  The rates have the form ``most * sigmoid(sum of the document's
 multipliers)``: exponentially tilted odds between 0 and ``most`` copies.  The
-multipliers solve a smooth convex dual problem with Newton steps; each step is
-one aggregation over the groups' words, and only numbers per group reach the
-Spark driver.
+multipliers solve a smooth convex dual problem with Newton steps.
+
+With one constraint for each source the dual falls apart into one problem per
+source; Spark solves them side by side in a table with a row per source, so
+there may be any number of them.  Constraints that overlap (``balance``) share
+one Hessian, whose numbers per pair of levels reach the Spark driver.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.llm.tables import Workspace, free_names
 
-#: Sources (or other constrained levels) that one mix may have; their sums pass through the Spark driver.
+#: Levels of overlapping constraints that ``balance`` takes; their sums pass through the Spark driver.
 MAX_GROUPS = 10_000
 
 #: Parts by key hash of each size class of a source; the finest step of the rounding.
@@ -31,6 +33,9 @@ CELLS = 64
 #: Size of a multiplier that means all copies or none.
 BOUND = 40.0
 
+#: Newton steps for each source; multipliers of 14, for rates within a millionth of a bound, take under 20.
+STEPS = 40
+
 NEW_COLUMNS = ["size", "source_size", "target", "copies"]
 
 
@@ -39,20 +44,41 @@ def words_in(text: str = "text") -> F.Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def capped_targets(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
-    """Share ``total`` by weight; no share exceeds ``most`` times its size, the excess is shared again."""
-    caps, targets = np.array(sizes, float) * most, np.zeros(len(sizes))
-    weights, free = np.array(weights, float), np.ones(len(sizes), bool)
-    while free.any():
-        left = max(0.0, min(total, caps.sum()) - targets[~free].sum())
-        share = left * weights[free] / weights[free].sum()
-        over = share > caps[free]
-        if not over.any():
-            targets[free] = share
+def capped_targets(sources: DataFrame, total: float, most: float) -> DataFrame:
+    """Add ``target``: ``total`` shared by ``weight``; no share exceeds ``most`` times the source's ``words``, the excess is shared again.
+
+    A share is the smaller of its cap and ``level * weight``.  The level rises
+    from 0 by Newton steps, each one aggregation, until the shares sum up to
+    the total; it can't overshoot, because their sum is concave in it.
+    """
+    cap, level = F.col("words") * most, 0.0
+    while True:
+        capped = cap <= F.lit(level) * F.col("weight")
+        full, caps, open_weight = sources.agg(F.sum(F.when(capped, cap)), F.sum(cap), F.sum(F.when(~capped, F.col("weight")))).first()
+        if not open_weight:
             break
-        at = np.flatnonzero(free)[over]
-        targets[at], free[at] = caps[at], False
-    return targets.tolist()
+        higher = (min(total, caps) - (full or 0.0)) / open_weight
+        if higher <= level * (1 + 1e-12):
+            break
+        level = higher
+    return sources.withColumn("target", F.least(cap, F.lit(level) * F.col("weight")))
+
+
+def tilted_rate(words: str, target: str, most: float) -> F.Column:
+    """Copies expected of each document of a source, by Newton's method on the source's own dual problem.
+
+    Where no words or all copies are wanted, no finite multiplier exists; ``BOUND`` stands for it.
+    """
+    rate = lambda multiplier: F.lit(most) / (1 + F.exp(-multiplier))
+
+    def step(multiplier: F.Column, _: F.Column) -> F.Column:
+        share = rate(multiplier) / most
+        newton = (rate(multiplier) - F.col(target) / F.col(words)) / (most * share * (1 - share))
+        return multiplier - F.greatest(F.lit(-4.0), F.least(F.lit(4.0), newton))
+
+    limit = F.col(words) * most
+    solved = F.aggregate(F.sequence(F.lit(1), F.lit(STEPS)), F.lit(0.0), step)
+    return rate(F.when(F.col(target) <= 1e-6 * limit, -BOUND).when(F.col(target) >= (1 - 1e-6) * limit, BOUND).otherwise(solved))
 
 
 def balance(cells: DataFrame, size: str, targets: dict[str, dict], most: float = 2.0,
@@ -101,58 +127,69 @@ def balance(cells: DataFrame, size: str, targets: dict[str, dict], most: float =
     return {c: {v: float(multiplier[place[c, v]]) for v in targets[c]} for c in columns}
 
 
-def round_group(cells: pd.DataFrame, rate: float) -> pd.DataFrame:
-    """Which cells of one group get an extra copy, so that its taken words meet its expected words.
+def round_group(lengths: np.ndarray, cells: np.ndarray, words: np.ndarray, rate: float) -> list[tuple[int, int, int]]:
+    """Per size class of one source: its number, the copies that all get, and the cell below which documents get one more.
 
     Size classes go from long to short documents.  Each takes the run of its
     cells that comes nearest to what is due, and hands the difference on to the
     next class, so the shortest documents settle what the long ones left open.
     """
+    order = np.lexsort((cells, -lengths))
+    lengths, cells, words = lengths[order], cells[order], words[order]
+    starts = np.flatnonzero(np.r_[True, lengths[1:] != lengths[:-1]])
     base, open_words, rows = int(rate), 0.0, []
-    for length, part in cells.sort_values(["class", "cell"], ascending=[False, True]).groupby("class", sort=False):
-        due = open_words + (rate - base) * part["words"].sum()
-        reached = np.r_[0, part["words"].cumsum()]
+    for start, end in zip(starts, [*starts[1:], len(lengths)], strict=True):
+        reached = np.r_[0, np.cumsum(words[start:end])]
+        due = open_words + (rate - base) * reached[-1]
         taken = int(np.argmin(np.abs(reached - due)))
         open_words = due - reached[taken]
-        limit = 0 if taken == 0 else int(part["cell"].iloc[taken - 1]) + 1
-        rows.append((length, base, limit))
-    return pd.DataFrame(rows, columns=["class", "base", "limit"])
+        rows.append((int(lengths[start]), base, int(cells[start + taken - 1]) + 1 if taken else 0))
+    return rows
+
+
+def _rounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rounding of each source, from its rate and its cells."""
+    for batch in batches:
+        plans = []
+        for cells, rate in zip(batch.column("cells"), batch.column("rate").to_pylist(), strict=True):
+            columns = [cells.values.field(i).to_numpy(zero_copy_only=False) for i in range(3)]
+            plans.append([{"class": c, "base": b, "limit": n} for c, b, n in round_group(*columns, rate)])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("of", "source_size", "target")), pa.array(plans, PLAN)],
+                                         ["of", "source_size", "target", "plan"])
+
+
+PLAN = pa.list_(pa.struct([("class", pa.int32()), ("base", pa.int32()), ("limit", pa.int32())]))
 
 
-def mix(docs: DataFrame, targets: Callable[[dict], dict], source_col: str = "source", text_col: str = "text",
+def mix(docs: DataFrame, targets: Callable[[DataFrame], DataFrame], source_col: str = "source", text_col: str = "text",
         key_col: str = "doc_id", most: float = 2.0) -> DataFrame:
     """All documents with ``size``, ``source_size``, ``target`` and ``copies``, the whole copies that the mix takes.
 
-    ``targets`` receives the words of each source (null is a source too) and
-    returns the words wanted of each.  Texts are words apart from white space;
-    null and empty ones have size 0 and change no sum.  The choice of copies
-    depends on the data alone, so reruns agree; equal rows are taken alike.
-    Columns of the input with one of the four names are replaced.
+    ``targets`` receives a table with ``source`` and ``words`` (null is a source
+    too) and returns it with ``target``, the words wanted of each.  Texts are
+    words apart from white space; null and empty ones have size 0 and change no
+    sum.  The choice of copies depends on the data alone, so reruns agree; equal
+    rows are taken alike.  Columns of the input with one of the four names are
+    replaced.
     """
     docs = docs.drop(*(set(NEW_COLUMNS) - {source_col, text_col, key_col}))
     length, cell, group = free_names(docs, "class", "cell", "group")
     sized = (docs.withColumn("size", words_in(text_col)).withColumn(length, F.floor(F.log2(F.col("size") + 1)).cast("int"))
              .withColumn(cell, F.pmod(F.xxhash64(key_col), F.lit(CELLS)).cast("int")))
-    spark = docs.sparkSession
-    cells = Workspace(spark, "mixing").store(
-        sized.groupBy(F.col(source_col).alias("source"), F.col(length).alias("class"), F.col(cell).alias("cell"))
-        .agg(F.sum("size").alias("words")), "cells")
-    sums = cells.groupBy("source").agg(F.sum("words").alias("words"))
-    words = {row["source"]: row["words"] for row in sums.limit(MAX_GROUPS + 1).collect()}
-    if len(words) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} sources")
-    wanted = targets(words)
-    multipliers = balance(sums, "words", {"source": wanted}, most)["source"]
-    kind = cells.schema["source"].dataType.simpleString()
-    plan = spark.createDataFrame(
-        [(s, words[s], float(wanted[s]), most / (1 + math.exp(-multipliers[s]))) for s in words],
-        f"of {kind}, source_size bigint, target double, rate double")
-    # A group holds at most CELLS rows for each power of two that a document's size can have.
-    rounded = (cells.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")))
-               .groupBy("of", "source_size", "target", "rate")
-               .applyInPandas(lambda key, part: round_group(part, key[3]).assign(of=key[0], source_size=key[1], target=key[2]),
-                              f"class int, base int, limit int, of {kind}, source_size bigint, target double"))
-    rounded = Workspace(spark, "mixing").store(rounded, "rounded").toDF(f"{group}_class", "base_", "limit_", group, "source_size", "target")
+    space = Workspace(docs.sparkSession, "mixing")
+    # A source has at most CELLS cells for each power of two that a document's size can have.
+    sources = space.store(
+        sized.groupBy(F.col(source_col).alias("source"), F.col(length).alias("class"), F.col(cell).alias("cell")).agg(F.sum("size").alias("words"))
+        .groupBy("source").agg(F.sum("words").alias("words"), F.collect_list(F.struct("class", "cell", "words")).alias("cells")), "sources")
+    wanted = targets(sources.select("source", "words")).select(F.col("source").alias("of"), F.col("words").alias("source_size"),
+                                                               F.col("target").cast("double").alias("target"))
+    kind = sources.schema["source"].dataType.simpleString()
+    rounded = space.store(
+        wanted.withColumn("rate", F.when(F.col("source_size") > 0, tilted_rate("source_size", "target", most)).otherwise(0.0))
+        .join(sources.select("source", "cells"), F.col("source").eqNullSafe(F.col("of"))).drop("source")
+        .mapInArrow(_rounded, f"of {kind}, source_size bigint, target double, plan array<struct<class: int, base: int, limit: int>>")
+        .select("of", "source_size", "target", F.inline("plan")), "rounded")
+    rounded = rounded.toDF(group, "source_size", "target", f"{group}_class", "base_", "limit_")
     copies = F.col("base_") + F.when(F.col(cell) < F.col("limit_"), 1).otherwise(0)
     return (sized.join(rounded, F.col(source_col).eqNullSafe(F.col(group)) & (F.col(length) == F.col(f"{group}_class")))
             .select(*docs.columns, "size", "source_size", "target", copies.alias("copies")))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm import bpe, licences, lines, mixing, neardup, neighbours, ngramjoin, quality, resampling, sharding, warc, webpages
+from riskfold.llm.tables import Workspace
+from riskfold.operators.ranks import running_totals
 from riskfold.session import new_run_dir
 
 SHARDS = 40
@@ -36,15 +38,17 @@ def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
                        (~quality.passes("base")).alias("base_failed"), quality.passes("v2").alias("kept"), "failures")
 
 
-def weighted_targets(words: dict) -> dict:
+def weighted_targets(sources: DataFrame) -> DataFrame:
     """Words wanted of each source: half as many again as there are, shared 3 : 1 : 2 over the sources by name.
 
     Null comes last; no source gives more than twice its words.
     """
-    names = sorted(words, key=lambda s: (s is None, s))
-    weights = [WEIGHTS[i % len(WEIGHTS)] for i in range(len(names))]
-    sizes = [words[s] for s in names]
-    return dict(zip(names, mixing.capped_targets(sizes, weights, 1.5 * sum(sizes), 2.0), strict=True))
+    spark = sources.sparkSession
+    named = sources.select("source", "words", F.struct(F.col("source").isNull(), "source").alias("place"), F.lit(1).alias("one"))
+    numbered = running_totals(named, [], "place", ["one"], f"{new_run_dir(spark, 'targets')}/numbered")
+    weight = F.element_at(F.array(*map(F.lit, WEIGHTS)), ((F.col("up_to_one") - 1) % len(WEIGHTS) + 1).cast("int"))
+    weighted = Workspace(spark, "targets").store(numbered.select("source", "words", weight.alias("weight")), "weighted")
+    return mixing.capped_targets(weighted, 1.5 * (weighted.agg(F.sum("words")).first()[0] or 0), 2.0)
 
 
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
