@@ -3,6 +3,9 @@
 Within each site, a line's frequency is the number of pages that contain it
 divided by the number of the site's pages.  Lines above a boilerplate ratio
 are dropped from that site's pages only.
+
+Copies of a page count once, edited ones too, so that what they share isn't
+taken for boilerplate.
 """
 
 from __future__ import annotations
@@ -13,31 +16,58 @@ from pyspark.sql import functions as F
 from riskfold.llm.tables import Workspace, free_names
 
 
+#: Lines on more than this share of a site's pages are boilerplate without a look at copies.
+EVERYWHERE = 0.7
+
+
 def boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col: str = "text",
                       max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
-    """Per site with boilerplate: ``site``, ``pages`` and ``lines``, the hashes of its boilerplate lines.
+    """Per site with boilerplate: ``site`` and ``lines``, the hashes of its boilerplate lines.
 
-    Pages with equal texts count once, so copies of a page do not make its own
-    lines boilerplate.  A site's list is short whatever its size: a page has
-    few lines, and each listed line fills ``max_ratio`` of the pages.  Lines
-    are compared trimmed; blank ones never count.  Null sites form one site.
+    Pages with equal texts count once.  So do edited copies: pages whose text,
+    apart from lines found everywhere, consists for the most part of frequent
+    lines, and whose longest one of these is the same.  A site's list is short
+    whatever its size: a page has few lines, and each listed line fills
+    ``max_ratio`` of the pages.  Lines are compared trimmed; blank ones never
+    count.  Null sites form one site.
     """
+    space = Workspace(docs.sparkSession, "lines")
     pages = docs.select(F.col(site_col).alias("site"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    # One row per distinct page of a site: the hashes of its lines, not the text, are shuffled.
-    distinct = (pages.select("site", F.xxhash64("text").alias("page"), _line_hashes("text").alias("lines"))
-                .groupBy("site", "page").agg(F.any_value("lines").alias("lines")))
-    # The row count of each site travels as a line of its own (null), so one pass gives both counts.
-    counts = (distinct.select("site", F.explode(F.concat(F.array(F.lit(None).cast("long")), "lines")).alias("line"))
-              .groupBy("site", "line").agg(F.count(F.lit(1)).alias("n")))
+    # One row per distinct page of a site: the lengths and hashes of its lines, not the text, are shuffled.
+    distinct = space.store(pages.select("site", F.xxhash64("text").alias("page"), _lines("text").alias("lines"))
+                           .groupBy("site", "page").agg(F.any_value("lines").alias("lines")), "pages")
+    frequent = _frequent(distinct.select("site", "page", F.col("lines.line").alias("lines")), F.count(F.lit(1)), max_ratio, min_pages)
+    frequent = space.store(frequent.groupBy("site").agg(
+        F.collect_list(F.when(F.col("n") > EVERYWHERE * F.col("pages"), F.col("line"))).alias("everywhere"),
+        F.collect_list(F.when(F.col("n") <= EVERYWHERE * F.col("pages"), F.col("line"))).alias("often")), "frequent")
+    of = frequent.select(F.col("site").alias("of"), "everywhere", "often").where(F.size("often") > 0)
+    length = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line["length"])
+    own = distinct.join(of, F.col("site").eqNullSafe(F.col("of"))).select(
+        "site", "page", "often", F.filter("lines", lambda line: ~F.array_contains("everywhere", line["line"])).alias("own"))
+    shared = own.select("site", "page", "own", F.filter("own", lambda line: F.array_contains("often", line["line"])).alias("shared"))
+    is_copy = (F.size("shared") > 0) & (2 * length(F.col("shared")) > length(F.col("own")))
+    families = shared.select("site", F.when(is_copy, F.array_max("shared")["line"]).otherwise(F.col("page")).alias("page"),
+                             F.col("shared.line").alias("lines"))
+    still = _frequent(families, F.count_distinct("page"), max_ratio, min_pages)
+    return frequent.select("site", F.explode("everywhere").alias("line")).unionByName(still.select("site", "line")).groupBy("site").agg(
+        F.collect_list("line").alias("lines"))
+
+
+def _frequent(pages: DataFrame, count: F.Column, max_ratio: float, min_pages: int) -> DataFrame:
+    """The lines above the ratio with ``n``, their count, and ``pages``, that of their site."""
+    # The count of each site travels as a line of its own (null), so one pass gives both counts.
+    counts = (pages.select("site", "page", F.explode(F.concat(F.array(F.lit(None).cast("long")), "lines")).alias("line"))
+              .groupBy("site", "line").agg(count.alias("n")))
     totals = counts.where("line IS NULL").select(F.col("site").alias("of"), F.col("n").alias("pages"))
     return (counts.where(F.col("line").isNotNull() & (F.col("n") >= min_pages))
-            .join(totals, F.col("site").eqNullSafe(F.col("of"))).where(F.col("n") > F.lit(max_ratio) * F.col("pages"))
-            .groupBy("site", "pages").agg(F.collect_list("line").alias("lines")))
+            .join(totals, F.col("site").eqNullSafe(F.col("of"))).where(F.col("n") > F.lit(max_ratio) * F.col("pages")).drop("of"))
 
 
-def _line_hashes(text: str) -> F.Column:
+def _lines(text: str) -> F.Column:
+    """Length and hash of each different line."""
     lines = F.transform(F.split(F.col(text), "\n"), lambda line: F.trim(line))
-    return F.array_distinct(F.transform(F.filter(lines, lambda line: line != ""), lambda line: F.xxhash64(line)))
+    return F.array_distinct(F.transform(F.filter(lines, lambda line: line != ""), lambda line: F.struct(
+        F.length(line).alias("length"), F.xxhash64(line).alias("line"))))
 
 
 def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str = "text",

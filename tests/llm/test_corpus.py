@@ -4,10 +4,13 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
-from riskfold.llm import bpe, lines, mixing, neardup, quality, sharding
+import corpus_pipeline
+from riskfold.llm import bpe, lines, mixing, neardup, quality, queries, sharding
 
 SPACE = " \t\n\v\f\r"
 DOCS = "doc_id long, text string, source string, node string, key string, size string, `class` string"
@@ -138,14 +141,27 @@ def test_boilerplate_lines_go_only_where_they_are_frequent(spark):
     assert lines.drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_near_copies_keep_their_passages(spark):
+    """A third of a made-up source are edited copies of one page; menus go from these and from all other pages."""
+    menu, legal = "home news about", "a legal notice that is longer than many other lines of the pages on this site"
+    page = [f"copied passage number {j} with some more words in it" for j in range(8)]
+    rows = [(i, "\n".join([menu, *page[: i % 8], f"edited line {i}", *page[i % 8 + 1 :], legal])) for i in range(40)]
+    rows += [(i, f"{menu}\nstory {i} is told here at some length\n" + ("sport results cups\n" if i % 3 else "") + f"and it ends {i}\n{legal}") for i in range(40, 120)]
+    docs = spark.createDataFrame([(i, text, "site") for i, text in rows], "doc_id long, text string, source string").repartition(4)
+    got = {r["doc_id"]: r["text"] for r in lines.drop_boilerplate(docs).collect()}
+    assert got == {i: "\n".join(line for line in text.split("\n") if line not in (menu, legal, "sport results cups")) for i, text in rows}
+
+
 def test_mix_meets_targets_with_whole_copies(spark):
     rnd = random.Random(3)
     rows = [(i, "w " * int(rnd.paretovariate(0.9) * 5 % 4000), [None, "a", "b", "c"][min(3, i % 7)], "x") for i in range(3000)]
     docs = spark.createDataFrame([*rows, (None, None, "a", "x")], "doc_id long, text string, source string, size string")
 
-    def targets(words):
+    def targets(sources):
+        words = dict(sources.collect())
         assert words == dict(Counter({s: sum(len(t) // 2 for _, t, s_, _ in rows if s_ == s) for s in (None, "a", "b", "c")}))
-        return {None: 0.3 * words[None], "a": 2 * words["a"], "b": 1.37 * words["b"], "c": 0.0}
+        wanted = {None: 0.3 * words[None], "a": 2.0 * words["a"], "b": 1.37 * words["b"], "c": 0.0}
+        return spark.createDataFrame([(s, words[s], wanted[s]) for s in words], "source string, words long, target double")
 
     got = mixing.mix(docs, targets).collect()
     assert len(got) == 3001
@@ -160,10 +176,33 @@ def test_mix_meets_targets_with_whole_copies(spark):
     assert again == {(r["doc_id"], r["copies"]) for r in got}
 
 
-def test_capped_targets_share_the_excess_again():
-    assert mixing.capped_targets([10, 100, 100], [3, 1, 2], 300, 2) == pytest.approx([20, 280 / 3, 560 / 3])
-    assert mixing.capped_targets([10, 10], [1, 1], 100, 2) == [20, 20]
-    assert mixing.capped_targets([], [], 0, 2) == []
+def test_capped_targets_share_the_excess_again(spark):
+    def shares(words, weights, total):
+        sources = spark.createDataFrame(list(zip(range(len(words)), words, weights, strict=True)), "source int, words long, weight int")
+        return [r["target"] for r in mixing.capped_targets(sources, total, 2.0).orderBy("source").collect()]
+
+    assert shares([10, 100, 100], [3, 1, 2], 300) == pytest.approx([20, 280 / 3, 560 / 3])
+    assert shares([10, 10], [1, 1], 100) == [20, 20]
+    assert shares([], [], 0) == []
+
+
+def test_mix_of_very_many_sources(spark, tmp_path):
+    """Fifty thousand made-up sources, one of them with a third of all documents, through the table query and the pipeline's stage."""
+    name = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 50_021 == 1, None).otherwise(F.concat(F.lit("s"), F.col("id") % 50_000))
+    docs = spark.range(150_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 7).cast("int")).alias("text"), name.alias("source"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.mix_sources(spark, str(tmp_path)).select("source", "size", "source_size", "target", "taken").toPandas()
+    assert len(rows) == 150_000 and (rows["taken"] <= 2 * rows["size"]).all()
+    sums = rows.groupby("source", dropna=False).agg(size=("size", "sum"), source_size=("source_size", "first"), target=("target", "first"), taken=("taken", "sum"))
+    assert len(sums) > 33_000 and (sums["size"] == sums["source_size"]).all()
+    assert sums["target"].sum() == pytest.approx(1.5 * sums["size"].sum())
+    names = sorted(sums.index, key=lambda s: (not isinstance(s, str), str(s)))
+    weights = pd.Series([(3, 1, 2)[i % 3] for i in range(len(names))], names)
+    level = (sums["target"] / weights)[sums["target"] < 2 * sums["size"] - 1e-6]
+    assert level.min() == pytest.approx(level.max())  # whoever is below the cap has a share in proportion to the weight
+    assert ((sums["taken"] - sums["target"]).abs() <= (0.002 * sums["target"]).clip(lower=6)).all()
+    staged = corpus_pipeline.mix_sources(spark, spark.read.parquet(str(tmp_path / "documents.parquet")), str(tmp_path))
+    assert staged.columns == docs.columns and staged.select(F.sum(mixing.words_in())).first()[0] == sums["taken"].sum()
 
 
 def test_balance_with_two_constraints(spark):
