@@ -12,9 +12,9 @@ import argparse
 import inspect
 import sys
 
-from riskfold.plans import explain_jobs, feature_jobs, model_jobs, profile_jobs, request_jobs
+from riskfold.plans import audit_jobs, explain_jobs, feature_jobs, model_jobs, profile_jobs, request_jobs, risk_jobs
 
-MODULES = (feature_jobs, profile_jobs, explain_jobs, model_jobs, request_jobs)
+MODULES = (feature_jobs, profile_jobs, explain_jobs, model_jobs, request_jobs, audit_jobs, risk_jobs)
 
 # Job names accepted on the command line, each a function of (spark, base_dir).
 JOBS = [
@@ -31,7 +31,7 @@ JOBS = [
     "score_requests_stream", "scoring_monitor_hourly", "train_default_model", "l1_svm_select",
     "prepare_model_dataset", "publish_model_tables", "load_csv_extracts",
     "applicant_drift", "threshold_evaluation", "train_score_from_histories", "request_new_applicants",
-    "explain_history_scores",
+    "explain_history_scores", "audit_history_links", "held_out_default_risk",
 ]
 
 
