@@ -26,13 +26,12 @@ from pyspark.sql import functions as F
 
 from riskfold.functions.expressions import zero_filled
 from riskfold.operators.boosting import NODE_TABLE_SCHEMA, balanced_weights
-from riskfold.operators.trees import log_odds_batch
 
 #: Partial histograms of more tasks than this are summed up on the executors first.
 DIRECT_PARTS = 32
 
 #: Bins counted by one task: every task returns whole histograms, so small tables are left in few parts.
-TASK_BINS = 16_000_000
+TASK_BINS = 3_000_000
 
 #: Scores are stored again after so many trees; the trees since then are walked anew in each pass.
 STORE_EVERY = 20
@@ -98,19 +97,37 @@ def best_split(histogram: np.ndarray, growth: Growth) -> tuple[float, int, int]:
     return float(gain.flat[at]), at // gain.shape[1], at % gain.shape[1]
 
 
-def _flat(nodes: list[Leaf], values: np.ndarray, inner) -> tuple:
-    """Arrays of a tree for ``log_odds_batch``: nodes that aren't ``inner`` are leaves with the given values."""
-    split = [inner(n) for n in nodes]
-    pick = lambda of, default: np.array([of(n) if s else default for n, s in zip(nodes, split, strict=True)])
-    return (0, pick(lambda n: n.feature, _LEAF), pick(lambda n: float(n.bin), 0.0),
-            pick(lambda n: n.children[0], 0), pick(lambda n: n.children[1], 0), values)
+def _nested(nodes: list[Leaf], values: np.ndarray, inner) -> tuple | float:
+    """A tree for ``reached_values``, as nested ``(feature, bin, left, right)``: nodes that aren't ``inner`` are leaves with the given values."""
+    built: list = [float(v) for v in values]
+    for i in reversed(range(len(nodes))):  # children come after their parent
+        if inner(nodes[i]):
+            left, right = nodes[i].children
+            built[i] = (nodes[i].feature, int(nodes[i].bin), built[left], built[right])
+    return built[0]
+
+
+def reached_values(bins: np.ndarray, tree: tuple | float) -> np.ndarray | float:
+    """The value of the leaf that each row reaches; ``bins`` has a line for each feature."""
+    if not isinstance(tree, tuple):
+        return tree
+    feature, last, left, right = tree
+    return np.where(bins[feature] <= last, reached_values(bins, left), reached_values(bins, right))
+
+
+def _summed(bins: np.ndarray, score: np.ndarray, trees: list) -> np.ndarray:
+    total = np.zeros(len(score))
+    for tree in trees:
+        total += reached_values(bins, tree)
+    return score + total
 
 
 def _bins(batch: pa.RecordBatch, n_features: int) -> np.ndarray:
-    return np.frombuffer(b"".join(batch.column("bins").to_pylist()), np.uint8).reshape(-1, n_features)
+    """The bins of a batch, a line for each feature."""
+    return np.ascontiguousarray(np.frombuffer(b"".join(batch.column("bins").to_pylist()), np.uint8).reshape(-1, n_features).T)
 
 
-def leaf_histograms(rows: DataFrame, recent: list[tuple], tree: tuple | None, slots: int, n_features: int, n_bins: int, parts: int) -> np.ndarray:
+def leaf_histograms(rows: DataFrame, recent: list, tree: tuple | float | None, slots: int, n_features: int, n_bins: int, parts: int) -> np.ndarray:
     """Histograms of the leaves of ``tree`` whose values are 0 to ``slots`` - 1, in one pass.
 
     ``recent`` are the finished trees that the stored scores don't include yet.
@@ -118,16 +135,20 @@ def leaf_histograms(rows: DataFrame, recent: list[tuple], tree: tuple | None, sl
     shape = (slots, n_features, n_bins, 3)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((math.prod(shape[:3]), 3))
+        total = np.zeros(shape)
         for batch in batches:
             bins = _bins(batch, n_features)
             y, w, score = (batch.column(c).to_numpy() for c in ("y", "w", "score"))
-            p = 1.0 / (1.0 + np.exp(-(score + log_odds_batch(bins, recent))))
-            slot = log_odds_batch(bins, [tree]).astype(np.int64) if tree else np.zeros(len(bins), np.int64)
-            here = np.flatnonzero(slot >= 0)
-            at = ((slot[here, None] * n_features + np.arange(n_features)) * n_bins + bins[here]).ravel()
-            for i, values in enumerate(((w * (p - y))[here], (w * p * (1.0 - p))[here], np.ones(len(here)))):
-                total[:, i] += np.bincount(at, np.repeat(values, n_features), len(total))
+            p = 1.0 / (1.0 + np.exp(-_summed(bins, score, recent)))
+            gradient, curvature, first = w * (p - y), w * p * (1.0 - p), np.zeros(len(y), np.int64)
+            if tree is not None:
+                slot = np.broadcast_to(reached_values(bins, tree), len(y))
+                here = np.flatnonzero(slot >= 0)
+                bins, gradient, curvature, first = bins[:, here], gradient[here], curvature[here], slot[here].astype(np.int64) * n_bins
+            for f in range(n_features):
+                at = first + bins[f]
+                for i, values in enumerate((gradient, curvature, None)):
+                    total[:, f, :, i] += np.bincount(at, values, slots * n_bins).reshape(slots, n_bins)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +189,7 @@ def grow_tree(count, growth: Growth) -> list[Leaf]:
             marks = np.full(len(nodes), -1.0)
             for slot, i in enumerate(ahead):
                 marks[nodes[i].children[smaller[i]]] = slot
-            counted = count(_flat(nodes, marks, lambda n: n.children is not None), len(ahead))
+            counted = count(_nested(nodes, marks, lambda n: n.children is not None), len(ahead))
             for histogram, i in zip(counted, ahead, strict=True):
                 few, many = nodes[i].children[smaller[i]], nodes[i].children[1 - smaller[i]]
                 nodes[few], nodes[many] = leaf(histogram), leaf(nodes[i].histogram - histogram)
@@ -179,10 +200,10 @@ def grow_tree(count, growth: Growth) -> list[Leaf]:
     return nodes
 
 
-def _with_scores(rows: DataFrame, recent: list[tuple], n_features: int) -> DataFrame:
+def _with_scores(rows: DataFrame, recent: list, n_features: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            score = batch.column("score").to_numpy() + log_odds_batch(_bins(batch, n_features), recent)
+            score = _summed(_bins(batch, n_features), batch.column("score").to_numpy(), recent)
             yield pa.RecordBatch.from_arrays([batch.column("y"), batch.column("w"), pa.array(score), batch.column("bins")], ["y", "w", "score", "bins"])
 
     return rows.mapInArrow(run, rows.schema)
@@ -210,7 +231,7 @@ def train_leafwise(df: DataFrame, label: str, features: Sequence[str], run: str,
         count = lambda tree, slots: leaf_histograms(rows, recent, tree, slots, len(features), n_bins, parts)
         nodes = grow_tree(count, growth)
         values = np.array([-growth.learning_rate * n.sums[0] / max(n.sums[1], growth.min_curvature) for n in nodes])
-        recent.append(_flat(nodes, values, lambda n: n.taken))
+        recent.append(_nested(nodes, values, lambda n: n.taken))
         table += _node_rows(model_name, number, nodes, values, features, cuts)
         if not nodes[0].taken:
             break

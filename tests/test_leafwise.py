@@ -68,3 +68,10 @@ def test_tables_without_splits(spark, tmp_path):
     same = few.withColumn("x", F.lit(None).cast("double"))
     assert leafwise.train_leafwise(same, "t", ["x"], str(tmp_path / "same"), "m").count() == 1
     assert leafwise.train_leafwise(few.where("false"), "t", ["x"], str(tmp_path / "none"), "m").count() == 1
+
+
+def test_rows_reach_the_leaf_of_their_bins():
+    tree = (1, 4, (0, 2, 10.0, 20.0), 30.0)
+    bins = np.array([[2, 3, 0], [4, 0, 5]], np.uint8)
+    assert leafwise.reached_values(bins, tree).tolist() == [10.0, 20.0, 30.0]
+    assert leafwise.reached_values(bins, 7.0) == 7.0
