@@ -161,3 +161,12 @@ def test_scores_equal_a_walk_of_each_tree(spark):
                 node = by_id[tree, node.left_child if (values[node.feature] or 0.0) <= node.threshold else node.right_child]
             total += node.leaf_value
         assert math.isclose(r.log_odds, total, abs_tol=1e-12)
+
+
+def test_attributions_do_not_depend_on_rows_taken_at_a_time(spark, monkeypatch):
+    node = lambda i, f, t, left, right, value, cover: tr.Node(i, f, t, left, right, value, cover)
+    ens = tr.Ensemble("m", {0: {0: node(0, "a", 2.0, 1, 2, None, 10.0), 1: node(1, None, None, None, None, -1.0, 4.0), 2: node(2, None, None, None, None, 1.0, 6.0)}})
+    df = spark.createDataFrame([(i, float(i)) for i in range(7)], "k long, a double").coalesce(1)
+    monkeypatch.setattr(tr, "SHAP_ROWS", 3)
+    rows = sorted((r.k, r.feature, r.value, round(r.phi, 9)) for r in tr.shap_values(df, ens, "k", tr.zero_filled_value).collect())
+    assert rows == [(i, "a", float(i), -1.2 if i <= 2 else 0.8) for i in range(7)]
