@@ -7,8 +7,10 @@ counted fragment by fragment, and the partial counts are summed per pair.
 Only pairs that can reach the threshold are counted.  A set most of whose
 n-grams occur nowhere else links to nothing; two linked sets share one of the
 rarest n-grams of both.  In a group with a common rare n-gram every set first
-meets the group's leader only, so families of near copies join up without
-meeting in all pairs.  What is still in different components then meets in full.
+meets the group's leader only, the set with the fewest n-grams of its own: edits
+make rare n-grams, so this is the one that the near copies of a family are closest
+to, and they join up without meeting in all pairs.  What is still in different
+components then meets in full.
 """
 
 from __future__ import annotations
@@ -163,8 +165,8 @@ def all_links(ordered: DataFrame, percent: int, fragments: int, space: Workspace
     found, links, last, turn = None, None, False, 0
     while True:
         turn += 1
-        # At first groups with much the same members have the same leader, later on each has its own.
-        drawn = F.xxhash64("id") if turn == 1 else F.xxhash64("id", "gram")
+        # At first the leader is the set with the largest share of n-grams more common than the group's, later on any one.
+        drawn = F.struct(-F.col("rest") / F.col("n"), F.xxhash64("id")) if turn == 1 else F.xxhash64("id", "gram")
         at = keys.withColumn("component", F.col("id")) if found is None else keys.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
         unsettled = at.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                            F.min_by(F.struct("id", "n", "component"), drawn).alias("leader")).where("low < high")

@@ -51,3 +51,20 @@ def test_empty_table_and_null_id(spark):
     assert ngramjoin.join_sets(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = ngramjoin.join_sets(spark.createDataFrame([(None, "a b c d e", 0), (4, "a b c d e", 0)], SCHEMA)).collect()
     assert {tuple(r) for r in rows} == {(None, 2, None), (4, 2, 4)}
+
+
+def test_family_around_one_text_meets_few_pairs(spark, monkeypatch):
+    """Near copies that link to the text they were made from, but not to each other, aren't compared in all pairs."""
+    rng, compared = random.Random(5), []
+    base = [f"w{i}" for i in range(150)]
+    texts = [list(base) for _ in range(201)]
+    for n, text in enumerate(texts[:200]):
+        for k in range(2):
+            text[rng.randrange(4, 146)] = f"edit{n}x{k}"
+    rng.shuffle(texts)
+    rows = [(i, " ".join(text), 0) for i, text in enumerate(texts)]
+    linked = ngramjoin.linked
+    monkeypatch.setattr(ngramjoin, "linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    got = ngramjoin.join_sets(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(tuple(r) for r in got.collect()) == brute_force(rows, 4, 85)
+    assert sum(compared) < 3 * len(rows)
