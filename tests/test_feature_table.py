@@ -1,12 +1,15 @@
 """The wide feature table agrees with the per-history jobs it is built from."""
 
 import math
+import re
 
 import pandas as pd
 import pytest
 
 from riskfold.plans import feature_jobs
 from riskfold.functions.expressions import sanitize_name
+from riskfold.plans.features import applicants
+from riskfold.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +57,14 @@ def test_wide_shares_equal_long_shares(spark, odd, wide):
             checked += 1
     assert checked > 0
     assert sanitize_name("NAME_CONTRACT_TYPE_Cash loans") == "NAME_CONTRACT_TYPE_Cashloans"
+
+
+def test_joins_carry_packed_columns(spark, odd, tmp_path, capsys):
+    train = read_table(spark, odd, "application_train")
+    tables = {n: read_table(spark, odd, n) for n in feature_jobs.HISTORY_TABLES}
+    feature_jobs.fit_one_hot_vocabulary(spark, {"application_train": train, **{n: tables[n] for n in feature_jobs.VOCABULARY_TABLES[1:]}}).write.parquet(f"{tmp_path}/vocabulary")
+    codes = feature_jobs.fit_flag_codes(train, ["FLAG_OWN_CAR", "FLAG_OWN_REALTY"], "SK_ID_CURR")
+    apps = applicants(train, read_table(spark, odd, "application_test"))
+    feature_jobs.assemble_feature_table(spark, apps, tables, spark.read.parquet(f"{tmp_path}/vocabulary"), codes).explain("formatted")
+    joined = re.findall(r"(?:Sort|BroadcastExchange) *\nInput \[(\d+)\]: \[SK_ID_CURR", capsys.readouterr().out)
+    assert len(joined) >= 5 and max(map(int, joined)) <= 7
