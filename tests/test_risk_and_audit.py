@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from riskfold.operators.profile import fill_rates, filled_by_group
 from riskfold.plans import audit_jobs, risk_jobs
 
 
@@ -28,6 +29,16 @@ def test_held_out_risk_agrees_with_observed_rates(spark, tmp_path):
     assert got["score"].mean() > 1.5 * got["probability"].mean()  # balanced scores overstate the risk, probabilities don't
 
 
+def test_folds_counted_in_one_pass_give_the_fill_rates_of_each_choice(spark):
+    rows = spark.createDataFrame([(i % 3 + 1, 1.0 if i % 3 else None, float("inf") if i % 10 else None, None) for i in range(60)],
+                                 "fold int, a double, b double, c double")
+    counts = filled_by_group(rows, ["a", "b", "c"], "fold")
+    assert counts == {1: [20, 0, 18, 0], 2: [20, 20, 18, 0], 3: [20, 20, 18, 0]}
+    for left_out, kept in (({1}, {"a", "b"}), ({2}, {"b"}), ({1, 2, 3}, set())):
+        rates = fill_rates(rows.where(~F.col("fold").isin(*left_out)), ["a", "b", "c"]).where("kept").collect()
+        assert risk_jobs.filled_outside(counts, ["a", "b", "c"], left_out) == kept == {r["column_name"] for r in rates}
+
+
 def test_calibration_of_a_single_class(spark):
     rows = spark.createDataFrame([(0.2, 0), (0.6, 0), (1.0, 0)], "score double, TARGET long")
     slope, intercept = risk_jobs.fit_calibration(rows)
