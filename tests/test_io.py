@@ -83,6 +83,37 @@ def test_only_plain_numbers_are_numbers(spark, tmp_path):
     assert [r["AMT_CREDIT_SUM"] for r in rows[len(wrong) :]] == list(right.values())
 
 
+def test_each_field_is_parsed_once(spark, tmp_path):
+    from riskfold.sources.delimited import read_extract_fields
+    from riskfold.sources.tables import schema_of
+
+    (tmp_path / "a.csv").write_text("SK_ID_CURR,AMT_CREDIT_SUM,CREDIT_TYPE\n1,2.5,x\n")
+    plan = read_extract_fields(spark, str(tmp_path), schema_of("bureau"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(") == 2 and plan.count("try_cast(") == 2
+
+
+def test_extracts_are_stored_once(spark, tmp_path):
+    """Also with repeated rows, empty fields and an extract without rows."""
+    from riskfold.sources.delimited import load_csv_extracts
+
+    # Made-up rows for the test; two amounts and an id are deliberately no numbers.
+    texts = {"bureau": "SK_ID_CURR,SK_ID_BUREAU,AMT_CREDIT_SUM\n1,10,5 EUR\n1,10,5 EUR\n,x, +INF \n2,inf,\n",
+             "bureau_balance": "SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n", "pos_cash_balance": "SK_ID_CURR,SK_DPD\n3,1\n"}
+    for name, text in texts.items():
+        (tmp_path / "csv" / name).mkdir(parents=True)
+        (tmp_path / "csv" / name / "a.csv").write_text(text)
+    out = tmp_path / "out"
+    report = {tuple(r)[:2]: tuple(r)[2:] for r in load_csv_extracts(spark, str(tmp_path / "csv"), str(out), list(texts)).collect()}
+    assert sorted(p.name for p in out.iterdir()) == sorted([*texts, "malformed"])
+    assert report["bureau", "SK_ID_CURR"] == (3, 1, 0) and report["bureau", "SK_ID_BUREAU"] == (2, 0, 2)
+    assert report["bureau", "AMT_CREDIT_SUM"] == (1, 1, 2) and report["bureau", "CREDIT_TYPE"] == (0, 4, 0)
+    assert report["bureau_balance", "STATUS"] == (0, 0, 0) and report["pos_cash_balance", "SK_DPD"] == (1, 0, 0)
+    assert sorted(tuple(r) for r in spark.read.parquet(str(out / "malformed")).collect()) == [
+        ("bureau", "AMT_CREDIT_SUM", "5 EUR"), ("bureau", "AMT_CREDIT_SUM", "5 EUR"), ("bureau", "SK_ID_BUREAU", "inf"), ("bureau", "SK_ID_BUREAU", "x")]
+    assert {(r.SK_ID_CURR, r.SK_ID_BUREAU, r.AMT_CREDIT_SUM) for r in spark.read.parquet(str(out / "bureau")).collect()} == {
+        (1, 10, None), (None, None, INF), (2, None, None)}
+
+
 def test_csv_and_parquet_copies_load_alike(spark, sf001, tmp_path):
     from riskfold.sources.delimited import read_extract_csv
     from riskfold.sources.tables import schema_of
