@@ -336,18 +336,17 @@ def category_shares_long(df: DataFrame, source: str, prefix: str, key: str = KEY
 
     Only levels a key has get a row.  Counts are partially aggregated
     before the shuffle, so a hot key costs one row per level per task.
+    Columns are shuffled as positions and get their names back at the end.
     """
     cols = string_columns(df, exclude=[key])
-    stacked = df.select(key, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("level")) for c in cols
-    ])).alias("s")).select(key, "s.column_name", "s.level")
-    counts = stacked.groupBy(key, "column_name", "level").agg(F.count(F.lit(1)).alias("k"))
-    w = Window.partitionBy(key, "column_name")
-    return counts.select(
-        F.lit(source).alias("source"), key, "column_name", "level",
-        F.concat(F.lit(prefix), F.col("column_name"), F.lit("_"),
-                 F.coalesce(F.col("level"), F.lit("nan")), F.lit("_MEAN")).alias("feature_name"),
-        (F.col("k") / F.sum("k").over(w)).alias("share"),
+    stacked = df.select(key, F.posexplode(F.array(*[F.col(f"`{c}`") for c in cols])).alias("position", "level"))
+    counts = stacked.groupBy(key, "position", "level").agg(F.count(F.lit(1)).alias("k"))
+    shares = counts.withColumn("share", F.col("k") / F.sum("k").over(Window.partitionBy(key, "position")))
+    column_name = F.get(F.array(*[F.lit(c) for c in cols]), F.col("position"))
+    return shares.select(
+        F.lit(source).alias("source"), key, column_name.alias("column_name"), "level",
+        F.concat(F.lit(prefix), column_name, F.lit("_"), F.coalesce(F.col("level"), F.lit("nan")), F.lit("_MEAN")).alias("feature_name"),
+        "share",
     )
 
 
